@@ -46,3 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Functions that run inside tasks (pandas group functions, state functions,
+    data source readers) are pickled by reference by default, which needs the
+    package installed on every executor. Registering their module by value
+    makes jobs runnable when the package is only on the driver's path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
