@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.timeparse import parse_iso_timestamp
 from tidemark.operators.changes import apply_changes, latest_by
@@ -204,7 +205,7 @@ def stock_incremental_import(
         "append"
     ).partitionBy("run_id").parquet(f"{root}/stock_levels")
     spark.createDataFrame([(upper,)], "next_mark timestamp").write.mode("append").parquet(f"{root}/_marks")
-    schema = batch.schema.add("next_mark", "timestamp").add("run_id", "string")
+    schema = T.StructType([*batch.schema.fields, T.StructField("next_mark", T.TimestampType()), T.StructField("run_id", T.StringType())])
     appended = spark.read.schema(schema).parquet(f"{root}/stock_levels").where(F.col("run_id") == run_id)
     return appended.select("stock_id", "product_id", "warehouse", "qty", "reserved", "updated_at", "next_mark")
 

@@ -1,8 +1,12 @@
-"""Reading the raw input tables by name from a folder of Parquet files."""
+"""Table I/O: raw input tables by name, and external catalog tables with partition replacement."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -15,3 +19,100 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The dump of change topics: Kafka's own columns, one row per delivery."""
     return read_table(spark, root, "cdc_messages").select(*MESSAGE_COLUMNS)
+
+
+# ------------------------------------------------------------------ catalog tables
+
+def register_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: T.StructType,
+    partition_cols: list[str],
+    recover: bool = True,
+) -> str:
+    """Register the Parquet folder ``path`` as the external table ``name``.
+
+    The database is created when missing; an existing entry of the same name
+    is replaced (only catalog metadata; no data file is touched). With
+    ``recover`` the partitions found in storage are added to the catalog.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+    if recover and partition_cols:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return name
+
+
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Temporarily set how INSERT OVERWRITE treats partitions (``static`` or ``dynamic``)."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def replace_partitions(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    partition_cols: list[str],
+    touched: DataFrame | None = None,
+    reads_target: bool = False,
+) -> list[dict]:
+    """Make the partitions of ``table`` named in ``touched`` hold exactly ``rows``.
+
+    Partitions that receive rows are replaced with a dynamic overwrite (each
+    is staged and swapped in whole; other partitions are untouched).
+    Partitions listed in ``touched`` that receive no rows are emptied with a
+    static overwrite of that one partition, which removes its files. Only the
+    list of emptied partitions reaches the driver. When ``rows`` is computed
+    from ``table`` itself, pass ``reads_target`` so the rows are checkpointed
+    first and the overwrite never reads the files it replaces. Returns the
+    emptied partitions.
+    """
+    target_cols = spark.table(table).columns
+    data = rows.select(*target_cols)
+    if reads_target:
+        data = data.checkpoint()
+    with overwrite_mode(spark, "dynamic"):
+        data.write.insertInto(table, overwrite=True)
+    if touched is None:
+        return []
+    present = data.select(*partition_cols).distinct()
+    vanished = [r.asDict() for r in touched.select(*partition_cols).distinct().subtract(present).collect()]
+    if vanished:
+        schema = spark.table(table).schema
+        table_parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        rest = [c for c in table_parts if c not in partition_cols]
+        data_cols = [f for f in schema.fields if f.name not in table_parts]
+        types = {f.name: f.dataType.simpleString() for f in schema.fields}
+        empty = ", ".join(
+            [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols]
+            + [f"CAST(NULL AS {types[c]}) AS `{c}`" for c in rest]
+        )
+        with overwrite_mode(spark, "static"):
+            for part in vanished:
+                spec = ", ".join([f"{c} = {sql_literal(part[c])}" for c in partition_cols] + rest)
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {empty} WHERE false")
+    return vanished
