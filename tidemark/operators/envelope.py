@@ -6,10 +6,12 @@ is ``{"before", "after", "op", "ts_ms", "source"}``; ``source`` carries the
 commit time and the source position (``lsn`` for PostgreSQL, ``file`` and
 ``pos`` for MySQL).
 
-Each value is parsed exactly once into a VARIANT column. Every field is then
-read from it with ``try_variant_get``, which keeps JSON numbers exact (no
-round trip through doubles) and turns malformed or non-UTF-8 values into
-nulls instead of failing the job. All of this is plain expression code, so a
+Envelope-level jobs (bronze) parse each value once with ``from_json`` into
+the envelope members, keeping the row images as the JSON text that was sent.
+Jobs that need typed image columns parse each value once into a VARIANT and
+read every field with ``try_variant_get``, which keeps JSON numbers exact (no
+round trip through doubles). Malformed or non-UTF-8 values become nulls
+instead of failing the job. All of this is plain expression code, so a
 scan, its parse and everything up to the next shuffle run as one
 whole-stage-codegen pipeline.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The change topics captured by the platform, by table name.
 CAPTURED_TOPICS = {
@@ -51,34 +54,60 @@ def get(path: str, dtype: str = "string", doc: str | Column = DOC) -> Column:
     return F.try_variant_get(source, path, dtype)
 
 
-def envelope_columns() -> dict[str, Column]:
-    """The envelope fields, as expressions over ``_doc``."""
-    return {
-        "op": get("$.op"),
-        "event_ts_ms": get("$.ts_ms", "bigint"),
-        "before": get("$.before"),
-        "after": get("$.after"),
-        "source_lsn": get("$.source.lsn", "bigint"),
-        "source_file": get("$.source.file"),
-        "source_pos": get("$.source.pos", "bigint"),
-        "commit_ts_ms": get("$.source.ts_ms", "bigint"),
-    }
+# Envelope members as text, so nested row images keep the text they were sent with.
+ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField("before", T.StringType()),
+        T.StructField("after", T.StringType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField(
+            "source",
+            T.StructType(
+                [
+                    T.StructField("lsn", T.LongType()),
+                    T.StructField("file", T.StringType()),
+                    T.StructField("pos", T.LongType()),
+                    T.StructField("ts_ms", T.LongType()),
+                ]
+            ),
+        ),
+        T.StructField("_corrupt", T.StringType()),
+    ]
+)
 
 
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """One row per message with the envelope fields and parse flags.
 
-    ``corrupt`` marks values that are malformed JSON or not UTF-8; a tombstone
-    (null value) is not corrupt. ``parse_ok`` marks values that are a JSON
-    object with an ``op`` member.
+    ``before`` and ``after`` are the members' JSON text; ``corrupt`` marks
+    values that are malformed JSON or not UTF-8 (a tombstone, a null value, is
+    not corrupt); ``parse_ok`` marks JSON objects with an ``op`` member. The
+    value is parsed once; only values the parser rejects are parsed a second
+    time, to tell valid non-object JSON from malformed text.
     """
-    parsed = with_document(messages)
-    cols = envelope_columns()
+    text = value_text(F.col("value"))
+    env = F.from_json(text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    parsed = messages.withColumn("_text", text).withColumn("_env", env)
+    rejected = F.col("_env._corrupt").isNotNull() & F.try_parse_json(F.col("_env._corrupt")).isNull()
+    corrupt = F.col("value").isNotNull() & (F.col("_text").isNull() | rejected)
+    ok = ~corrupt & F.col("_env.op").isNotNull()
+
+    def member(path: str) -> Column:
+        return F.when(~corrupt, F.col(f"_env.{path}"))
+
     return parsed.select(
-        "*",
-        *[c.alias(n) for n, c in cols.items()],
-        (F.col("value").isNotNull() & F.col(DOC).isNull()).alias("corrupt"),
-        F.coalesce(get("$.op").isNotNull(), F.lit(False)).alias("parse_ok"),
+        *messages.columns,
+        member("op").alias("op"),
+        member("ts_ms").alias("event_ts_ms"),
+        member("before").alias("before"),
+        member("after").alias("after"),
+        member("source.lsn").alias("source_lsn"),
+        member("source.file").alias("source_file"),
+        member("source.pos").alias("source_pos"),
+        member("source.ts_ms").alias("commit_ts_ms"),
+        corrupt.alias("corrupt"),
+        F.coalesce(ok, F.lit(False)).alias("parse_ok"),
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import latest_by
 from tidemark.operators.envelope import (
     CAPTURED_TOPICS,
-    DOC,
     get,
     parse_envelope,
     value_text,
@@ -46,8 +45,7 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("message_ts"),
-        *[F.when(ok | F.col(DOC).isNotNull(), F.col(c)).alias(c) for c in
-          ["op", "event_ts_ms", "before", "after", "source_lsn", "source_file", "source_pos"]],
+        "op", "event_ts_ms", "before", "after", "source_lsn", "source_file", "source_pos",
         ok.alias("parse_ok"),
         value_text(F.col("value")).alias("raw_value"),
         F.to_date("timestamp").alias("ingest_date"),

@@ -13,10 +13,10 @@ from tidemark.operators.envelope import (
     CAPTURED_TOPICS,
     get,
     image,
-    is_json_string,
     parse_envelope,
     valid_changes,
     value_text,
+    with_document,
 )
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
@@ -232,29 +232,30 @@ def unwrap(messages: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """Flat order row images with a ``_deleted`` flag; tombstones kept as flagged rows.
 
     Malformed and non-UTF-8 values are left out. For a tombstone the order id
-    comes from the message key.
+    comes from the message key and the other image columns are null.
     """
-    env = parse_envelope(messages.where(F.col("topic") == topic))
-    img = image(F.col("op"))
-    key_id = F.try_variant_get(F.try_parse_json(value_text(F.col("key"))), "$.order_id", "string")
+    docs = with_document(messages.where(F.col("topic") == topic))
+    op = get("$.op")
+    img = image(op)
     tomb = F.col("value").isNull()
+    key_id = F.try_variant_get(F.try_parse_json(value_text(F.col("key"))), "$.order_id", "string")
 
     def field(name: str, dtype: str = "string") -> Column:
         return F.when(~tomb, F.try_variant_get(img, f"$.{name}", dtype))
 
-    return env.where(F.col("parse_ok") | tomb).select(
+    return docs.where(tomb | op.isNotNull()).select(
         "topic",
         "partition",
         "offset",
-        "op",
+        op.alias("op"),
         F.when(tomb, key_id).otherwise(F.try_variant_get(img, "$.order_id", "string")).alias("order_id"),
         field("customer_id").alias("customer_id"),
         field("country").alias("country"),
         field("currency").alias("currency"),
         field("placed_at").alias("placed_at"),
         field("total", "decimal(18,2)").alias("total"),
-        F.col("source_lsn").alias("lsn"),
-        F.coalesce(F.col("op") == "d", F.lit(False)).alias("_deleted"),
+        get("$.source.lsn", "bigint").alias("lsn"),
+        F.coalesce(op == "d", F.lit(False)).alias("_deleted"),
         tomb.alias("_tombstone"),
     )
 
