@@ -157,7 +157,8 @@ landing AS (
          r.load_id, r.loaded_at, (p.name IS NOT NULL) AS known_partner
   FROM distinct_records r LEFT JOIN (SELECT DISTINCT name FROM partners) p ON r.partner = p.name
   QUALIFY row_number() OVER (PARTITION BY r.order_id
-    ORDER BY r.loaded_at DESC, r.load_id DESC, r."cursor" DESC, r.total DESC NULLS LAST) = 1
+    ORDER BY r.loaded_at DESC, r.load_id DESC, r."cursor" DESC, r.total DESC NULLS LAST,
+             r.partner DESC NULLS LAST, r.placed_at DESC NULLS LAST) = 1
 )"""
 
 
@@ -521,7 +522,7 @@ WITH d AS (SELECT DISTINCT * FROM partner_records),
 winner AS (
   SELECT order_id, partner FROM d
   QUALIFY row_number() OVER (PARTITION BY order_id
-    ORDER BY loaded_at DESC, load_id DESC, "cursor" DESC, total DESC NULLS LAST) = 1
+    ORDER BY loaded_at DESC, load_id DESC, "cursor" DESC, total DESC NULLS LAST, partner DESC NULLS LAST) = 1
 )
 SELECT d.order_id, any_value(w.partner) AS partner,
        count(DISTINCT d.total) + max(CASE WHEN d.total IS NULL THEN 1 ELSE 0 END) AS versions,
