@@ -50,7 +50,11 @@ def register_table(
 
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
-    """Temporarily set how INSERT OVERWRITE treats partitions (``static`` or ``dynamic``)."""
+    """Temporarily set how INSERT OVERWRITE treats partitions (``static`` or ``dynamic``).
+
+    Pass the session of the DataFrame being written: inside ``foreachBatch``
+    a micro-batch belongs to a cloned session with its own settings.
+    """
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, mode)
@@ -95,7 +99,7 @@ def replace_partitions(
     data = rows.select(*target_cols)
     if reads_target:
         data = data.checkpoint()
-    with overwrite_mode(spark, "dynamic"):
+    with overwrite_mode(data.sparkSession, "dynamic"):
         data.write.insertInto(table, overwrite=True)
     if touched is None:
         return []

@@ -101,8 +101,9 @@ def append_batch(spark: SparkSession, table: str, rows: DataFrame) -> None:
     A dynamic overwrite replaces exactly this batch's partitions, so a retried
     batch leaves the same rows, and the catalog learns the new partitions.
     """
-    with overwrite_mode(spark, "dynamic"):
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    data = rows.select(*spark.table(table).columns)
+    with overwrite_mode(data.sparkSession, "dynamic"):
+        data.write.insertInto(table, overwrite=True)
 
 
 def _identity_join(left: DataFrame, right: DataFrame) -> DataFrame:
