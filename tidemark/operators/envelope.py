@@ -124,32 +124,55 @@ def is_json_string(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
-def valid_changes(
-    messages: DataFrame, topic: str, fields: dict[str, str]
-) -> DataFrame:
+def change_schema(fields: dict[str, str]) -> str:
+    """DDL of an envelope whose row images have the given typed members."""
+    image = "struct<" + ", ".join(f"`{n}`: {t}" for n, t in fields.items()) + ">"
+    return (
+        f"before {image}, after {image}, op string, ts_ms bigint, "
+        "source struct<lsn: bigint, file: string, pos: bigint, ts_ms: bigint>"
+    )
+
+
+def valid_changes(messages: DataFrame, topic: str, fields: dict[str, str]) -> DataFrame:
     """Valid changes of one topic, with typed image fields.
 
     Valid means the value is a JSON object whose ``op`` is one of c, r, u, d;
     tombstones, malformed values and anything else are left out. ``fields``
-    maps image member names to SQL types read with ``try_variant_get``
-    (``string`` keeps text unchanged). Replays stay as separate rows; callers
-    that need each change once key on the source position.
+    maps image member names to SQL types; each value is parsed once, straight
+    into those types (JSON numbers into decimals exactly, text left as sent),
+    and a member that does not convert becomes null without losing the rest of
+    the row. The image is ``after``, or ``before`` for a delete. Replays stay
+    as separate rows; callers that need each change once key on the source
+    position.
     """
-    parsed = with_document(messages.where(F.col("topic") == topic))
-    op = get("$.op")
-    img = image(op)
-    typed = [F.try_variant_get(img, f"$.{name}", dtype).alias(name) for name, dtype in fields.items()]
+    env = F.from_json(value_text(F.col("value")), change_schema(fields))
+    parsed = messages.where(F.col("topic") == topic).withColumn("_env", env)
+    op = F.col("_env.op")
+    img = F.when(op == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
     return parsed.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         op.alias("op"),
-        get("$.ts_ms", "bigint").alias("event_ts_ms"),
-        get("$.source.lsn", "bigint").alias("lsn"),
-        get("$.source.file").alias("source_file"),
-        get("$.source.pos", "bigint").alias("source_pos"),
-        get("$.source.ts_ms", "bigint").alias("commit_ts_ms"),
-        img.alias("_image"),
-        *typed,
+        F.col("_env.ts_ms").alias("event_ts_ms"),
+        F.col("_env.source.lsn").alias("lsn"),
+        F.col("_env.source.file").alias("source_file"),
+        F.col("_env.source.pos").alias("source_pos"),
+        F.col("_env.source.ts_ms").alias("commit_ts_ms"),
+        *[img[name].alias(name) for name in fields],
+    ).where(F.col("op").isin(CHANGE_OPS))
+
+
+def image_documents(messages: DataFrame, topic: str) -> DataFrame:
+    """Valid changes of one topic with the row image as a VARIANT (``_image``).
+
+    For checks that need each member's JSON type or its text exactly as sent,
+    such as contract validation; typed reads use ``valid_changes``.
+    """
+    parsed = with_document(messages.where(F.col("topic") == topic))
+    op = get("$.op")
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", op.alias("op"),
+        get("$.source.lsn", "bigint").alias("lsn"), image(op).alias("_image"),
     ).where(F.col("op").isin(CHANGE_OPS))

@@ -176,9 +176,16 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_gold(gold: DataFrame, path: str) -> None:
-    """Replace the gold table at ``path``, partitioned by ``ds`` and ``country``."""
+    """Replace the gold table at ``path``, partitioned by ``ds`` and ``country``.
+
+    Gold is small (one row per day, country and currency) but spread over
+    many partition folders, so the cost is opening files, not moving bytes:
+    rows are hash-spread over the session's shuffle partitions on the
+    partition columns, which writes the folders in parallel with one file each.
+    """
+    parts = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        gold.hint("rebalance", "ds", "country")
+        gold.repartition(parts, "ds", "country")
         .write.mode("overwrite")
         .partitionBy("ds", "country")
         .parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timeparse import parse_iso_timestamp
 from tidemark.operators import quality as q
 from tidemark.operators.changes import latest_by
 from tidemark.operators.contracts import (
@@ -15,8 +16,8 @@ from tidemark.operators.contracts import (
     quality_report,
     whole_text,
 )
-from tidemark.operators.envelope import is_json_string
-from tidemark.plans.orders import daily_aggregate, live_orders, order_changes, write_gold
+from tidemark.operators.envelope import image_documents, is_json_string
+from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, order_changes, write_gold
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
 
@@ -111,7 +112,7 @@ def gold_quality_suite(spark: SparkSession, source_dir: str, warehouse: str | No
 
 def order_images(messages: DataFrame, contract: Contract) -> DataFrame:
     """After images of valid c, r and u order changes, each lsn once, as text per contract column."""
-    ch = order_changes(messages).where(F.col("op").isin("c", "r", "u"))
+    ch = image_documents(messages, ORDERS_TOPIC).where(F.col("op").isin("c", "r", "u"))
     cols = {c: F.try_variant_get(F.col("_image"), f"$.{c}", "string") for c in contract.declared}
     texts = ch.select("lsn", *[v.alias(k) for k, v in cols.items()])
     return latest_by(texts, ["lsn"], [], contract.declared).drop("lsn")
@@ -177,7 +178,13 @@ def quarantine_reasons(contract: Contract, changes: DataFrame) -> Column:
 
 def split_by_contract(messages: DataFrame, contract: Contract) -> DataFrame:
     """One row per c, r or u order change (by lsn) with ``accepted`` and its ``reasons``."""
-    ch = order_changes(messages).where(F.col("op").isin("c", "r", "u"))
+    raw = image_documents(messages, ORDERS_TOPIC).where(F.col("op").isin("c", "r", "u"))
+    text = {c: F.try_variant_get(F.col("_image"), f"$.{c}", "string") for c in
+            ["order_id", "customer_id", "country", "currency", "placed_at"]}
+    ch = raw.select(
+        "lsn", "_image", *[v.alias(k) for k, v in text.items() if k != "placed_at"],
+        parse_iso_timestamp(text["placed_at"]).alias("placed_at"),
+    )
     flagged = ch.select("lsn", "order_id", quarantine_reasons(contract, ch).alias("reasons"))
     once = latest_by(flagged, ["lsn"], [], ["order_id", "reasons"])
     return once.select("lsn", "order_id", (F.size("reasons") == 0).alias("accepted"), "reasons")
