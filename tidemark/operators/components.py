@@ -26,13 +26,15 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         proposed = edges.join(by_ident, "ident").groupBy("entity").agg(F.min("_m").alias("_p"))
         updated = (
             labels.join(proposed, "entity", "left")
-            .select("entity", F.least("component", F.coalesce("_p", "component")).alias("component"))
+            .select(
+                "entity",
+                F.least("component", F.coalesce("_p", "component")).alias("component"),
+                F.coalesce(F.col("_p") < F.col("component"), F.lit(False)).alias("_changed"),
+            )
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "entity").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
+        changed = updated.where("_changed").limit(1).count()
+        labels = updated.drop("_changed")
         if changed == 0:
             break
     return labels

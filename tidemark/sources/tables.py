@@ -16,9 +16,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all slots.
+
+    Parsing JSON dominates the change-log jobs; a small dump stored as a few
+    row groups would otherwise be parsed by a few cores while the rest idle.
+    A large input already has far more splits than slots and is returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The dump of change topics: Kafka's own columns, one row per delivery."""
-    return read_table(spark, root, "cdc_messages").select(*MESSAGE_COLUMNS)
+    return spread(read_table(spark, root, "cdc_messages").select(*MESSAGE_COLUMNS))
 
 
 # ------------------------------------------------------------------ catalog tables
