@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -90,6 +91,24 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of one partition column; a partition list is small enough for the driver."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def prune(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of the partitions ``column`` in ``values`` (None names the null partition).
+
+    The values are literals, so Spark lists and reads only those partitions
+    instead of the whole table.
+    """
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,

@@ -14,7 +14,7 @@ from tidemark.operators.changes import latest_by, previous_by_position
 from tidemark.operators.envelope import CAPTURED_TOPICS, get, parse_envelope, valid_changes
 from tidemark.plans.inventory import BINLOG_ORDER, STOCK_IMAGE
 from tidemark.session import prepare, run_dir
-from tidemark.sources.tables import overwrite_mode, replace_partitions
+from tidemark.sources.tables import overwrite_mode, partition_values, prune, replace_partitions
 from tidemark.streaming.bronze import run_until_caught_up, with_trigger
 from tidemark.streaming.orders import create_table
 from tidemark.streaming.sources import message_stream
@@ -161,8 +161,10 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str
     if displaced is not None and displaced.limit(1).count():
         gone = displaced.select(F.col("_s_date").alias("ingest_date"), F.col("_s_batch").alias("batch_id"),
                                 F.col("_s_partition").alias("partition"), F.col("_s_offset").alias("offset"), "topic")
-        parts = gone.select("ingest_date", "batch_id").distinct()
-        current = spark.table(table).join(parts, ["ingest_date", "batch_id"], "left_semi")
+        parts = gone.select("ingest_date", "batch_id").distinct().checkpoint()
+        current = prune(spark.table(table), "ingest_date", partition_values(parts, "ingest_date")).join(
+            parts, ["ingest_date", "batch_id"], "left_semi"
+        )
         remaining = current.join(gone, ["topic", "partition", "offset", "ingest_date", "batch_id"], "left_anti")
         replace_partitions(spark, table, remaining, ["ingest_date", "batch_id"], parts, reads_target=True)
 
@@ -251,12 +253,11 @@ def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history: s
     changes = stock_changes(batch).withColumn("bucket", key_bucket(buckets))
     append_batch(spark, history, changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     touched = changes.select(*STOCK_KEY, "bucket").distinct().checkpoint()
-    hist = spark.table(history).join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-        touched.select(*STOCK_KEY), STOCK_KEY, "left_semi"
-    )
+    buckets_hit = partition_values(touched, "bucket")
+    hist = prune(spark.table(history), "bucket", buckets_hit).join(touched.select(*STOCK_KEY), STOCK_KEY, "left_semi")
     once = latest_by(hist, [*STOCK_KEY, *BINLOG_ORDER], [], ["op", "qty", "commit_ts"])
     fresh = negative_alerts(once).withColumn("bucket", key_bucket(buckets))
-    current = spark.table(alerts).join(touched.select("bucket").distinct(), "bucket", "left_semi")
+    current = prune(spark.table(alerts), "bucket", buckets_hit)
     kept = current.join(touched.select(*STOCK_KEY), STOCK_KEY, "left_anti")
     replace_partitions(
         spark, alerts, kept.unionByName(fresh.select(*ALERT_SCHEMA.names)), ["bucket"],

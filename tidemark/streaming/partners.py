@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.changes import latest_by
 from tidemark.plans.partners import LANDING_COLUMNS, RECORD_SCHEMA, current_records, enforce_schema
-from tidemark.sources.tables import replace_partitions
+from tidemark.sources.tables import partition_values, prune, replace_partitions
 from tidemark.streaming.bronze import with_trigger
 
 WINNER_ORDER = ["loaded_at", "load_id", "cursor", "total"]
@@ -30,7 +30,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int
     """
     incoming = enforce_schema(batch).withColumn("bucket", order_bucket(buckets))
     touched = incoming.select("bucket").distinct().checkpoint()
-    stored = spark.table(table).join(touched, "bucket", "left_semi")
+    stored = prune(spark.table(table), "bucket", partition_values(touched, "bucket"))
     both = stored.select(*CURRENT_SCHEMA.names).unionByName(incoming.select(*CURRENT_SCHEMA.names))
     winners = latest_by(both, ["order_id"], WINNER_ORDER, ["partner", "placed_at", "bucket"])
     replace_partitions(spark, table, winners, ["bucket"], touched, reads_target=True)
