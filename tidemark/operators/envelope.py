@@ -43,9 +43,20 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the column ``name`` holding ``parsed``, evaluated exactly once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection
+    with the parser inlined, parsing every message twice. A one-element
+    ``explode`` is a boundary the optimizer does not push filters through,
+    and it keeps every row (a null parse gives a null column).
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``_doc``: the value parsed as a JSON VARIANT (null when null, malformed or not UTF-8)."""
-    return messages.withColumn(DOC, F.try_parse_json(value_text(F.col("value"))))
+    return parse_once(messages, DOC, F.try_parse_json(value_text(F.col("value"))))
 
 
 def get(path: str, dtype: str = "string", doc: str | Column = DOC) -> Column:
@@ -88,7 +99,7 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
     """
     text = value_text(F.col("value"))
     env = F.from_json(text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = messages.withColumn("_text", text).withColumn("_env", env)
+    parsed = parse_once(messages.withColumn("_text", text), "_env", env)
     rejected = F.col("_env._corrupt").isNotNull() & F.try_parse_json(F.col("_env._corrupt")).isNull()
     corrupt = F.col("value").isNotNull() & (F.col("_text").isNull() | rejected)
     ok = ~corrupt & F.col("_env.op").isNotNull()
@@ -146,7 +157,7 @@ def valid_changes(messages: DataFrame, topic: str, fields: dict[str, str]) -> Da
     position.
     """
     env = F.from_json(value_text(F.col("value")), change_schema(fields))
-    parsed = messages.where(F.col("topic") == topic).withColumn("_env", env)
+    parsed = parse_once(messages.where(F.col("topic") == topic), "_env", env)
     op = F.col("_env.op")
     img = F.when(op == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
     return parsed.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import latest_by
-from tidemark.operators.envelope import CAPTURED_TOPICS, parse_envelope, value_text
+from tidemark.operators.envelope import CAPTURED_TOPICS, parse_envelope, parse_once, value_text
 from tidemark.operators.ranking import nearest_rank_percentiles, top_k
 from tidemark.plans.orders import ORDERS_TOPIC, order_changes
 from tidemark.session import prepare, run_dir
@@ -119,8 +119,9 @@ def change_volume_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_lag(messages: DataFrame) -> DataFrame:
     """Every delivery that carries a commit time, with its lag from commit to broker arrival."""
-    commit_ms = F.from_json(value_text(F.col("value")), "source struct<ts_ms: bigint>")["source"]["ts_ms"]
-    return messages.select(
+    parsed = parse_once(messages, "_src", F.from_json(value_text(F.col("value")), "source struct<ts_ms: bigint>"))
+    commit_ms = F.col("_src.source.ts_ms")
+    return parsed.select(
         "topic",
         commit_ms.alias("commit_ms"),
         (F.unix_millis("timestamp") - commit_ms).alias("lag_ms"),
