@@ -184,6 +184,9 @@ ship_with_tasks(__name__)
 
 # Robust z-score above which the model flags a day.
 ANOMALY_Z = 3.5
+# Smallest residual spread, as a share of the series' typical gmv, so a nearly
+# perfect fit does not turn rounding noise into anomalies.
+SPREAD_FLOOR = 0.02
 
 MODEL_SCHEMA = (
     "ds date, country string, currency string, gmv decimal(18,2), expected double, "
@@ -196,7 +199,8 @@ def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
 
     Two passes of least squares; the second drops days whose residual is far
     from the first fit, so anomalies do not bend the model. The score is the
-    residual over the robust spread (1.4826 x median absolute deviation).
+    residual over the robust spread (1.4826 x median absolute deviation, at
+    least 2% of the series' median gmv).
     """
     threshold = ANOMALY_Z
     pdf = pdf.sort_values("ds").reset_index(drop=True)
@@ -213,8 +217,7 @@ def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
             expected = x @ coef
             resid = y - expected
             spread = 1.4826 * np.median(np.abs(resid[keep] - np.median(resid[keep])))
-            if spread <= 0:
-                spread = np.std(resid[keep]) or 1.0
+            spread = max(spread, SPREAD_FLOOR * float(np.median(np.abs(y))), 1e-9)
             score = resid / spread
             keep = np.abs(score) <= threshold
     resid = y - expected
