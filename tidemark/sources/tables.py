@@ -109,6 +109,19 @@ def prune(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
+def rows_for_keys(table: DataFrame, keys: DataFrame, key_cols: list[str], partition_col: str) -> DataFrame:
+    """Rows of ``table`` whose keys appear in ``keys``, reading full rows from their partitions only.
+
+    The first pass reads just the key columns (and the partition column,
+    which costs nothing) to learn which partitions hold those keys; the
+    second reads whole rows from those partitions alone. A batch of changes
+    to recent orders therefore reads one narrow column of the table plus a
+    few day partitions, not every column of every partition.
+    """
+    located = table.select(*key_cols, partition_col).join(keys, key_cols, "left_semi")
+    return prune(table, partition_col, partition_values(located, partition_col)).join(keys, key_cols, "left_semi")
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,
