@@ -17,7 +17,7 @@ from tidemark.operators.contracts import (
     whole_text,
 )
 from tidemark.operators.envelope import image_documents, is_json_string
-from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, order_changes, write_gold
+from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, write_gold
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
 

@@ -25,10 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already has far more splits than slots and is returned
     unchanged, so this never adds a shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.timeparse import parse_iso_timestamp
 from tidemark.operators.changes import latest_by, previous_by_position
-from tidemark.operators.envelope import CAPTURED_TOPICS, get, parse_envelope, valid_changes
+from tidemark.operators.envelope import CAPTURED_TOPICS, parse_envelope, valid_changes
 from tidemark.plans.inventory import BINLOG_ORDER, STOCK_IMAGE
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import overwrite_mode, partition_values, prune, replace_partitions
