@@ -10,6 +10,7 @@ from tidemark.streaming.monitoring import (
     DEDUP_COLUMNS,
     DEDUP_SCHEMA,
     HISTORY_SCHEMA,
+    LAST_SCHEMA,
     negative_alerts,
     start_dedup,
     start_stock_alerts,
@@ -124,7 +125,8 @@ def test_stock_alerts_stream_equals_batch(spark, scratch):
     land_in_files(spark, rows, f"{scratch}/landing", 4, seed=3)
     history = create_table(spark, "bronze.t_hist", f"{scratch}/hist", HISTORY_SCHEMA, ["bucket", "batch_id"])
     alerts = create_table(spark, "gold.t_alerts", f"{scratch}/alerts", ALERT_SCHEMA, ["bucket"])
-    run_until_caught_up(start_stock_alerts(landing_stream(spark, f"{scratch}/landing", 1), history, alerts, f"{scratch}/ckpt", 4))
+    last = create_table(spark, "silver.t_last", f"{scratch}/last", LAST_SCHEMA, ["bucket"])
+    run_until_caught_up(start_stock_alerts(landing_stream(spark, f"{scratch}/landing", 1), history, alerts, last, f"{scratch}/ckpt", 4))
     spark.catalog.refreshTable(alerts)
     cols = ["product_id", "warehouse", "source_file", "source_pos", "qty", "alert_at"]
     assert as_multiset(spark.table(alerts).select(*cols).collect()) == batch

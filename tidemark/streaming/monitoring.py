@@ -227,12 +227,17 @@ def stock_changes(messages: DataFrame) -> DataFrame:
     return latest_by(ch, [*STOCK_KEY, *BINLOG_ORDER], [], ["op", "qty", "commit_ts"])
 
 
-def negative_alerts(changes: DataFrame) -> DataFrame:
-    """c, r or u changes taking a key below zero: the previous change was non-negative, a delete, or none."""
+def negative_alerts(changes: DataFrame, keep=None) -> DataFrame:
+    """c, r or u changes taking a key below zero: the previous change was non-negative, a delete, or none.
+
+    ``keep`` restricts which changes may raise an alert (others still serve
+    as the previous change of the next one).
+    """
     prev = previous_by_position(changes, STOCK_KEY, "source_file", "source_pos", ["op", "qty"])
     starts = prev.where(
         F.col("op").isin("c", "r", "u") & (F.col("qty") < 0)
         & (F.col("_prev").isNull() | (F.col("_prev.op") == "d") | (F.col("_prev.qty") >= 0))
+        & (keep if keep is not None else F.lit(True))
     )
     return starts.select(*STOCK_KEY, *BINLOG_ORDER, "qty", F.col("commit_ts").alias("alert_at"))
 
@@ -241,35 +246,85 @@ def key_bucket(buckets: int):
     return F.pmod(F.xxhash64(*STOCK_KEY), F.lit(buckets)).cast("int")
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history: str, alerts: str, buckets: int) -> None:
-    """Record a batch's stock changes and recompute the alerts of the keys it touches.
+LAST_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("warehouse", T.StringType()),
+        T.StructField("last", T.StructType([
+            T.StructField("source_file", T.StringType()),
+            T.StructField("source_pos", T.LongType()),
+            T.StructField("op", T.StringType()),
+            T.StructField("qty", T.IntegerType()),
+        ])),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
+def alert_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, history: str, alerts: str, last: str, buckets: int
+) -> None:
+    """Record a batch's stock changes and raise or revise the alerts they affect.
 
-    Arrival order is not binlog order, so a late change can create or cancel
-    an alert of a change that arrived earlier; the touched keys' alerts are
-    therefore recomputed from their stored history, and only the key buckets
-    they fall in are rewritten.
+    Each key's last change in binlog order is kept in a compact table. For
+    keys whose new changes all come after it (arrival in order, the normal
+    case) alerts follow from that one row and the batch, with no history
+    read. Keys that receive a change at or before their stored last position
+    (a late arrival, or a retried batch) may need earlier alerts created or
+    cancelled, so only those keys are recomputed from their stored history.
+    All writes replace this batch's partitions or the touched key buckets, so
+    a retried batch gives the same tables.
     """
-    changes = stock_changes(batch).withColumn("bucket", key_bucket(buckets))
+    changes = stock_changes(batch).withColumn("bucket", key_bucket(buckets)).checkpoint()
     append_batch(spark, history, changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     touched = changes.select(*STOCK_KEY, "bucket").distinct().checkpoint()
     buckets_hit = partition_values(touched, "bucket")
-    hist = prune(spark.table(history), "bucket", buckets_hit).join(touched.select(*STOCK_KEY), STOCK_KEY, "left_semi")
-    once = latest_by(hist, [*STOCK_KEY, *BINLOG_ORDER], [], ["op", "qty", "commit_ts"])
-    fresh = negative_alerts(once).withColumn("bucket", key_bucket(buckets))
+    stored_last = prune(spark.table(last), "bucket", buckets_hit).join(touched.select(*STOCK_KEY), STOCK_KEY, "left_semi")
+    first_new = changes.groupBy(*STOCK_KEY).agg(F.min(F.struct(*BINLOG_ORDER)).alias("_first"))
+    late = first_new.join(stored_last, STOCK_KEY).where(
+        F.col("_first") <= F.struct(F.col("last.source_file"), F.col("last.source_pos"))
+    ).select(*STOCK_KEY).checkpoint()
+
+    in_order = changes.join(late, STOCK_KEY, "left_anti")
+    anchors = stored_last.join(late, STOCK_KEY, "left_anti").select(
+        *STOCK_KEY, "last.source_file", "last.source_pos", "last.op", "last.qty",
+        F.lit(None).cast("timestamp").alias("commit_ts"), F.lit(True).alias("_anchor"),
+    )
+    candidates = in_order.select(*STOCK_KEY, *BINLOG_ORDER, "op", "qty", "commit_ts", F.lit(False).alias("_anchor"))
+    fresh = negative_alerts(candidates.unionByName(anchors), keep=~F.col("_anchor"))
+
+    late_hist = prune(spark.table(history), "bucket", partition_values(late.withColumn("bucket", key_bucket(buckets)), "bucket"))
+    late_hist = latest_by(late_hist.join(late, STOCK_KEY, "left_semi"), [*STOCK_KEY, *BINLOG_ORDER], [], ["op", "qty", "commit_ts"])
+    rebuilt = negative_alerts(late_hist)
+
+    new_alerts = fresh.unionByName(rebuilt).withColumn("bucket", key_bucket(buckets))
     current = prune(spark.table(alerts), "bucket", buckets_hit)
-    kept = current.join(touched.select(*STOCK_KEY), STOCK_KEY, "left_anti")
+    kept = current.join(late, STOCK_KEY, "left_anti").join(
+        candidates.select(*STOCK_KEY, *BINLOG_ORDER).distinct(), [*STOCK_KEY, *BINLOG_ORDER], "left_anti"
+    )
+    replace_partitions(
+        spark, alerts, kept.unionByName(new_alerts.select(*ALERT_SCHEMA.names)), ["bucket"],
+        touched.select("bucket").distinct(), reads_target=True,
+    )
+
+    newest = changes.groupBy(*STOCK_KEY, "bucket").agg(
+        F.max(F.struct(*BINLOG_ORDER, "op", "qty")).alias("last")
+    )
+    merged = stored_last.select(*LAST_SCHEMA.names).unionByName(newest.select(*LAST_SCHEMA.names))
+    last_rows = merged.groupBy(*STOCK_KEY, "bucket").agg(F.max("last").alias("last"))
+    others = prune(spark.table(last), "bucket", buckets_hit).join(touched.select(*STOCK_KEY), STOCK_KEY, "left_anti")
     replace_partitions(
-        spark, alerts, kept.unionByName(fresh.select(*ALERT_SCHEMA.names)), ["bucket"],
+        spark, last, others.unionByName(last_rows.select(*others.columns)), ["bucket"],
         touched.select("bucket").distinct(), reads_target=True,
     )
 
 
-def start_stock_alerts(messages: DataFrame, history: str, alerts: str, checkpoint: str, buckets: int = 16,
+def start_stock_alerts(messages: DataFrame, history: str, alerts: str, last: str, checkpoint: str, buckets: int = 16,
                        interval: str | None = None) -> StreamingQuery:
     spark = messages.sparkSession
     stock = messages.where(F.col("topic") == CAPTURED_TOPICS["stock_levels"])
     writer = stock.writeStream.foreachBatch(
-        lambda batch, batch_id: alert_batch(spark, batch, batch_id, history, alerts, buckets)
+        lambda batch, batch_id: alert_batch(spark, batch, batch_id, history, alerts, last, buckets)
     ).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
@@ -282,7 +337,8 @@ def stream_stock_alerts(
     root = warehouse or run_dir(spark, "stock_alerts")
     history = create_table(spark, "bronze.stock_history", f"{root}/bronze/stock_history", HISTORY_SCHEMA, ["bucket", "batch_id"])
     alerts = create_table(spark, "gold.stock_alerts", f"{root}/gold/stock_alerts", ALERT_SCHEMA, ["bucket"])
-    run_until_caught_up(start_stock_alerts(message_stream(spark, source_dir, max_files_per_trigger), history, alerts,
+    last = create_table(spark, "silver.stock_last_change", f"{root}/silver/stock_last_change", LAST_SCHEMA, ["bucket"])
+    run_until_caught_up(start_stock_alerts(message_stream(spark, source_dir, max_files_per_trigger), history, alerts, last,
                                            f"{root}/_checkpoints/stock_alerts"))
     spark.catalog.refreshTable(alerts)
     return spark.table(alerts).select(*ALERT_COLUMNS)
