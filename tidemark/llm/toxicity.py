@@ -30,6 +30,7 @@ from tidemark.session import prepare
 
 TRAINING_DOCUMENTS = 20_000  # about as many labelled documents are learned from
 SHORTEST = 4  # letters in the shortest lexicon entry
+COMMON = 0.02  # share of the toxic documents that hold an entry, at least; rarer ones can stem from copies of one text
 
 # Characters that stand in for letters. The letters i and l share one form, as 1 and | can mean either.
 LOOKALIKES = {
@@ -150,7 +151,7 @@ def train(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most: int
     terms = rows.mapInArrow(_term_counts, "term string, toxic int, n bigint").groupBy("term").agg(bad.alias("bad"), good.alias("good"))
     share = F.lit(toxic / (toxic + clean))
     surprise = 2 * (F.col("bad") * F.log(F.col("bad") / ((F.col("bad") + F.col("good")) * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / ((F.col("bad") + F.col("good")) * (1 - share)))).otherwise(0))
-    strong = terms.where((F.col("bad") > 0) & (F.col("bad") * clean > 32 * F.col("good") * toxic) & (surprise > 28)).collect()
+    strong = terms.where((F.col("bad") > 0) & (F.col("bad") * clean > 32 * F.col("good") * toxic) & (surprise > 28) & (F.col("bad") >= COMMON * toxic)).collect()
     model = ToxicityModel(_lexicon([tuple(r) for r in strong], toxic, clean), tuple(exceptions), 0.0, 0.0)
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
