@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph of entities and shared identifiers."""
+"""Connected components of graphs whose edges are rows."""
 
 from __future__ import annotations
 
@@ -6,35 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (columns ``a`` and ``b``) with the smallest node it reaches.
+
+    Each round links every node's larger neighbours to its smallest neighbour,
+    and then the smaller ones, so that trees flatten and the number of rounds
+    grows with the logarithm of the longest chain. Rounds go on until the edges
+    stay the same. They are checkpointed to the shared folder, so that a lost
+    executor costs one round. No neighbourhood is ever gathered in one place: its
+    minimum is an aggregate that combines on the map side. Returns ``node`` and
+    ``component``; nulls are no nodes.
+    """
+
+    def towards_least(pairs: DataFrame) -> DataFrame:
+        least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        return pairs.join(least, "a")
+
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
+    seen = None
+    while True:
+        state = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first()
+        if state == seen:
+            break
+        seen = state
+        both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+        large = towards_least(both).where("b >= a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = large.union(current.where("a = b")).where("a >= b").distinct()
+        small = towards_least(large)
+        current = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+    return current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each entity with the smallest entity id of its connected component.
 
     ``links`` has columns ``entity`` and ``ident``: entities that share an
-    identifier are connected, transitively. Each round sends the smallest
-    label of each identifier's entities back to those entities (two grouped
-    aggregates that combine on the map side, so an identifier shared by a
-    huge number of entities is no hotter than any other); rounds repeat until
-    no label changes. Each round's labels are checkpointed to the shared
-    checkpoint folder, cutting lineage so a lost executor recomputes one round
-    only. Returns ``entity`` and ``component``; entities appear if they have
-    at least one link row (use a null ``ident`` for isolated entities).
+    identifier are connected, transitively. Each is linked to the smallest entity
+    of its identifier, so an identifier that very many entities share gives one
+    edge for each, not one for each pair. Returns ``entity`` and ``component``;
+    entities appear if they have at least one row (use a null ``ident`` for
+    isolated ones).
     """
-    edges = links.select("entity", "ident").where(F.col("ident").isNotNull()).distinct()
-    labels = links.select("entity").distinct().withColumn("component", F.col("entity")).checkpoint()
-    for _ in range(max_rounds):
-        by_ident = edges.join(labels, "entity").groupBy("ident").agg(F.min("component").alias("_m"))
-        proposed = edges.join(by_ident, "ident").groupBy("entity").agg(F.min("_m").alias("_p"))
-        updated = (
-            labels.join(proposed, "entity", "left")
-            .select(
-                "entity",
-                F.least("component", F.coalesce("_p", "component")).alias("component"),
-                F.coalesce(F.col("_p") < F.col("component"), F.lit(False)).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    known = links.where("ident is not null")
+    least = known.groupBy("ident").agg(F.min("entity").alias("b"))
+    edges = known.join(least, "ident").select(F.col("entity").alias("a"), "b")
+    labels = components(edges.where("a != b"))
+    return links.select("entity").distinct().join(labels.withColumnRenamed("node", "entity"), "entity", "left").select("entity", F.coalesce("component", "entity").alias("component"))
