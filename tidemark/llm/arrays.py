@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)  # A to Z in lower case
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -143,3 +144,23 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list column whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that hold all neighbouring rows with one ``key``, from rows sorted by it."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        last = int(np.argmax(keys == keys[-1]))  # where the last group begins
+        if last or (waiting and waiting[-1].column(key)[-1].as_py() != keys[0]):
+            if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            if last:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+                waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

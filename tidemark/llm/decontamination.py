@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Hashes, lists, mix, ranges, text_slices, word_codes, words
+from tidemark.llm.arrays import LOWER, Hashes, lists, mix, ranges, text_slices, word_codes, words
 from tidemark.session import prepare
 
 WINDOW = 5  # template words in a window
@@ -29,7 +29,6 @@ UNITS = (
 ).split()
 
 BETWEEN = np.array([not (chr(b).isalnum() or b >= 0x80) if b < 0x80 else False for b in range(256)])
-LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 def _one_by_one(texts: list[str]) -> np.ndarray:
