@@ -89,7 +89,7 @@ def train(documents: DataFrame) -> tuple[DataFrame, list[str], list[float]]:
     templates = _templates(spark)
     total = documents.count()
     part = documents.sample(min(1.0, PARAGRAPHS / max(total, 1)), seed=3)
-    lines = part.select(F.element_at(F.filter(F.split("text", "\n"), lambda p: p != ""), -1).alias("paragraph")).where("paragraph is not null")
+    lines = part.select(F.try_element_at(F.filter(F.split("text", "\n"), lambda p: p != ""), F.lit(-1)).alias("paragraph")).where("paragraph is not null")
     middle = part.select(F.try_element_at(F.split("text", "\n"), F.lit(2)).alias("paragraph")).where("paragraph != ''")
     lessons = _lessons(lines.union(middle), templates).coalesce(2).checkpoint()
     families = sorted({ORDINARY, *TEMPLATES})
