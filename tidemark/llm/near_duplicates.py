@@ -34,7 +34,7 @@ from tidemark.session import prepare, shared_dir
 BANDS, ROWS = 26, 5  # at a similarity of 0.85, 2 links in 10 million share no band
 REGISTERS = BANDS * ROWS
 BASE = 1.2  # ratio of neighbouring register values
-BLOCK = 128  # documents of a band or cluster that meet in one task, with as many others
+SKETCHES, TEXTS = 1024, 128  # documents of a band, or of a cluster, that meet as many others in one task
 SPREAD = 5.0  # standard deviations below the threshold at which a pair is still compared in full
 
 FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -59,17 +59,19 @@ def registers(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / math.log(BASE)), 0, 255).astype(np.uint8)
 
 
-def likely_similarity(larger: np.ndarray, smaller: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """The likeliest Jaccard similarity of sets, from how many registers of a are larger or smaller than b's."""
+def likely_similar(larger: np.ndarray, smaller: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
+    """Whether the likeliest Jaccard similarity of sets a and b is at least ``least``.
+
+    ``larger`` and ``smaller`` count the registers where a's value is above or below
+    b's. The log-likelihood has one peak, so its slope at ``least`` tells the side.
+    """
     u, v = size_a / (size_a + size_b), size_b / (size_a + size_b)
-    chance = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / math.log(BASE)
-    best, top = np.zeros(len(u)), np.full(len(u), -np.inf)
-    for step in range(51):
-        similarity = np.minimum(u / v, v / u) * step / 50
-        more, less = chance(u - v * similarity), chance(v - u * similarity)
-        score = larger * np.log(more) + smaller * np.log(less) + (REGISTERS - larger - smaller) * np.log(np.maximum(1 - more - less, 1e-12))
-        best, top = np.where(score > top, similarity, best), np.maximum(score, top)
-    return best
+
+    def likelihood(similarity: float) -> np.ndarray:
+        more, less = (-np.log1p(-np.maximum(x, 1e-12) * (BASE - 1) / BASE) / math.log(BASE) for x in (u - v * similarity, v - u * similarity))
+        return larger * np.log(more) + smaller * np.log(less) + (REGISTERS - larger - smaller) * np.log(np.maximum(1 - more - less, 1e-12))
+
+    return (np.minimum(u / v, v / u) >= least) & (likelihood(least + 1e-4) >= likelihood(least - 1e-4))
 
 
 def forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -100,9 +102,9 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
-def _cells(rows: DataFrame, group: str) -> DataFrame:
+def _cells(rows: DataFrame, group: str, block: int) -> DataFrame:
     """Rows dealt so that any two of a group meet in a ``cell``; groups of one row are left out."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
     dealt = rows.join(sizes, group).withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return dealt.withColumn("cell", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_own", "_other", "_blocks", group)
@@ -135,7 +137,7 @@ def _similar_sketches(threshold: float) -> Callable[[pa.Table], Iterator[tuple[i
         sizes = table.column("n_shingles").to_numpy().astype(float)
 
         def similar(a, b):
-            return likely_similarity((sketch[a] > sketch[b]).sum(axis=1), (sketch[a] < sketch[b]).sum(axis=1), sizes[a], sizes[b]) >= least
+            return likely_similar((sketch[a] > sketch[b]).sum(axis=1), (sketch[a] < sketch[b]).sum(axis=1), sizes[a], sizes[b], least)
 
         groups = list(_groups(table))
         pairs = np.array([first for first, last in groups if last - first == 2], np.int64)
@@ -190,9 +192,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     content = ["n_shingles", "sum_a", "sum_b"]
     first = sketches.where("n_shingles > 0").groupBy(*content).agg(F.min(F.struct("doc_id", "sketch")).alias("_first")).select(*content, "_first.*")
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring(F.col("sketch"), k * ROWS + 1, F.lit(ROWS)))))
-    maybe = _compared(_cells(first.select("doc_id", "n_shingles", "sketch", band.alias("band")), "band"), _similar_sketches(percent / 100))
+    maybe = _compared(_cells(first.select("doc_id", "n_shingles", "sketch", band.alias("band")), "band", SKETCHES), _similar_sketches(percent / 100))
     clusters = components(maybe).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    links = _compared(_cells(clusters, "cluster").join(texts, "doc_id"), _similar_sets(percent, size))
+    links = _compared(_cells(clusters, "cluster", TEXTS).join(texts, "doc_id"), _similar_sets(percent, size))
     groups = components(links)
     same = sketches.join(first.select(*content, F.col("doc_id").alias("node")), content, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     return same.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
