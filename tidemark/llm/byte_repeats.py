@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,16 +68,30 @@ def _packed(batches: Iterator[pa.RecordBatch], length: int, buckets: int, common
             yield pa.RecordBatch.from_arrays([pa.array(bucket[order][rows]), *(lists(x, bounds) for x in columns)], names=["bucket", "minimiser", "content", "doc", "start", "size"])
 
 
-def _rows(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
-    """One row for each document with its spans; those with end 0 are runs that have to send their text."""
+SPANS = "part int, doc array<bigint>, start array<int>, end array<int>"
+
+
+def _dealt(doc: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) -> pa.Table:
+    """Spans packed into one row for each part that documents are dealt into; end 0 marks runs that have to send their text."""
+    part = (mix(doc.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((start, doc, part))
+    part = part[order]
+    rows = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else order
+    bounds = np.r_[rows, len(part)]
+    return pa.Table.from_arrays([pa.array(part[rows]), lists(doc[order], bounds), *(lists(x[order].astype(np.int32), bounds) for x in (start, end))], names=["part", "doc", "start", "end"])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a part, with its spans in order; what is asked for stays apart."""
+    doc, start, end = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("doc", "start", "end"))
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
     rows = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else order
     bounds = np.r_[rows, len(doc)]
-    return pa.Table.from_arrays([pa.array(doc[rows]), lists(start.astype(np.int32), bounds), lists(end.astype(np.int32), bounds)], names=["doc_id", "starts", "ends"])
+    return pa.Table.from_arrays([pa.array(doc[rows]), lists(start, bounds), lists(end, bounds)], names=["doc_id", "starts", "ends"])
 
 
-def _by_hash(table: pa.Table, length: int) -> pa.Table:
+def _by_hash(table: pa.Table, length: int, parts: int) -> pa.Table:
     minimiser, content, doc, start, size = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("minimiser", "content", "doc", "start", "size"))
     order = np.lexsort((start, doc, content, minimiser))
     minimiser, content, doc, start, size = (x[order] for x in (minimiser, content, doc, start, size))
@@ -86,7 +101,7 @@ def _by_hash(table: pa.Table, length: int) -> pa.Table:
     several = np.bincount(group, weights=first)[group] > 1
     chosen = ~first | several
     end = np.where(first, 0, start.astype(np.int64) + size + length - 1)
-    return _rows(doc[chosen], start[chosen], end[chosen])
+    return _dealt(doc[chosen], start[chosen], end[chosen], parts)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -172,7 +187,7 @@ def maximal_repeats(prefix: np.ndarray, before: np.ndarray) -> Iterator[tuple[in
         previous = byte
 
 
-def _by_suffixes(table: pa.Table, length: int) -> pa.Table:
+def _by_suffixes(table: pa.Table, length: int, parts: int) -> pa.Table:
     doc, start, size = (table.column(c).to_numpy().astype(np.int64) for c in ("doc", "start", "size"))
     texts = table.column("bytes").to_pylist()
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -192,7 +207,7 @@ def _by_suffixes(table: pa.Table, length: int) -> pa.Table:
         np.maximum(reach[first:last], common, out=reach[first:last])
         reach[earliest] = kept
     gone = np.flatnonzero(reach)
-    return _rows(doc[gone], place[gone], place[gone] + reach[gone])
+    return _dealt(doc[gone], place[gone], place[gone] + reach[gone], parts)
 
 
 def common_minimisers(documents: DataFrame, length: int, share: float = 0.002, sample: int = 4000) -> np.ndarray:
@@ -221,12 +236,19 @@ def repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
     texts = documents.select("doc_id", "text").where(F.octet_length("text") >= length)
     packed = texts.mapInArrow(lambda batches: _packed(batches, length, buckets, common), "bucket int, minimiser array<bigint>, content array<bigint>, doc array<bigint>, start array<int>, size array<smallint>")
     spans = "doc_id bigint, starts array<int>, ends array<int>"
-    hashed = packed.groupBy("bucket").applyInArrow(lambda table: _by_hash(table, length), spans).checkpoint()
-    asked = hashed.select("doc_id", F.transform(F.filter(F.arrays_zip("starts", "ends"), lambda x: x["ends"] == 0), lambda x: x["starts"]).alias("starts")).where(F.size("starts") > 0)
-    asked = asked.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    hashed = packed.groupBy("bucket").applyInArrow(lambda table: _by_hash(table, length, parts), SPANS).checkpoint()
+    asked = hashed.groupBy("part").applyInArrow(lambda table: _by_document(_asked(table)), spans)
     sent = texts.join(asked.hint("shuffle_hash"), "doc_id").mapInArrow(lambda batches: _texts(batches, length, buckets), "bucket int, doc bigint, start int, size int, bytes binary")
-    scanned = sent.groupBy("bucket").applyInArrow(lambda table: _by_suffixes(table, length), spans)
-    return hashed.union(scanned).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    scanned = sent.groupBy("bucket").applyInArrow(lambda table: _by_suffixes(table, length, parts), SPANS)
+    return hashed.union(scanned).groupBy("part").applyInArrow(_by_document, spans)
+
+
+def _asked(table: pa.Table) -> pa.Table:
+    """The runs that have to send their text."""
+    doc, start, end = (table.column(c).combine_chunks().flatten() for c in ("doc", "start", "end"))
+    chosen = pc.equal(end, 0)
+    columns = [x.filter(chosen) for x in (doc, start, end)]
+    return pa.table({name: lists(x.to_numpy(), np.array([0, len(x)])) for name, x in zip(("doc", "start", "end"), columns, strict=True)})
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
