@@ -95,3 +95,15 @@ def test_contract_rules_and_quarantine(spark):
 def test_live_orders_feed_silver_suite(spark):
     msgs = messages(spark, [message(T, envelope("c", after=order("o-1"), lsn=1))])
     assert all(r.passed for r in silver_suite(spark, live_orders(msgs)).collect())
+
+
+def test_constant_series_is_no_anomaly(spark):
+    import datetime
+    from decimal import Decimal
+
+    from tidemark.plans.quality import anomaly_scores
+
+    days = [(datetime.date(2026, 1, 1) + datetime.timedelta(k), "US", "USD", Decimal("1234.56")) for k in range(30)]
+    days.append((datetime.date(2026, 2, 1), "US", "USD", Decimal("1234.57")))
+    scores = [r.score for r in anomaly_scores(spark.createDataFrame(days, "ds date, country string, currency string, gmv decimal(18,2)")).orderBy("ds").collect()]
+    assert scores == [None] * 7 + [0.0] * 23 + [1.0]

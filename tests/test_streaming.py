@@ -159,3 +159,13 @@ def test_partner_upserts_equal_batch_landing_in_any_file_order(spark, scratch):
     run_until_caught_up(start_partner_landing(stream, table, f"{scratch}/ckpt", 4))
     spark.catalog.refreshTable(table)
     assert as_multiset(read_current(spark, table, partners).collect()) == batch
+
+
+def test_message_stream_reads_a_folder_of_part_files(spark, data_root, scratch):
+    from tidemark.streaming.sources import message_stream
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/cdc_messages.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/cdc_messages.parquet")
+    query = message_stream(spark, scratch, 1).writeStream.format("memory").queryName("from_folder").option("checkpointLocation", f"{scratch}/marks").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("from_folder").count() == messages.count()

@@ -64,11 +64,12 @@ def anomaly_scores(gold: DataFrame, lookback: int = 14, min_history: int = 7) ->
     scored_rows = gold.where(F.col("ds").isNotNull() & F.col("gmv").isNotNull()).select(
         "ds", "country", "currency", "gmv",
         F.count("gmv").over(w).alias("_n"), F.avg(g).over(w).alias("_mean"), F.var_samp(g).over(w).alias("_var"),
+        F.min("gmv").over(w).alias("_least"), F.max("gmv").over(w).alias("_most"),
     )
     d = g - F.col("_mean")
     score = (
         F.when(F.col("_n") < min_history, F.lit(None).cast("double"))
-        .when((d == 0) & (F.col("_var") == 0), F.lit(0.0))
+        .when(F.col("_least") == F.col("_most"), (F.col("gmv") != F.col("_least")).cast("double"))  # sums of doubles are inexact
         .otherwise(d * d / (d * d + F.col("_var")))
     )
     scored = scored_rows.select("ds", "country", "currency", "gmv", score.alias("score"))

@@ -32,8 +32,8 @@ def file_stream(
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change-message dump ``cdc_messages.parquet`` under ``folder`` as a stream."""
-    return file_stream(spark, folder, MESSAGE_SCHEMA, "cdc_messages*.parquet", max_files_per_trigger)
+    """The change-message dump ``cdc_messages.parquet`` under ``folder``, a file or a folder of files, as a stream."""
+    return file_stream(spark, f"{folder}/cdc_messages*.parquet", MESSAGE_SCHEMA, None, max_files_per_trigger)
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
