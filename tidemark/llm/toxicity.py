@@ -131,6 +131,12 @@ def _curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, fl
     return float(beta[0]), float(beta[1])
 
 
+def drawn(rows: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """About ``most`` of the rows, at random, or all if there are fewer."""
+    total = rows.count()
+    return rows.sample(most / total, seed=5) if total > most else rows
+
+
 def train(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn lexicon and curve from columns ``text`` and ``toxic`` (0 or 1); other rows are left out.
 
@@ -138,10 +144,7 @@ def train(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most: int
     that chance gives less than once in a million. Without toxic or clean rows
     the lexicon is empty and every score is the same.
     """
-    rows = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
-    total = rows.count()
-    if total > most:
-        rows = rows.sample(most / total, seed=5)
+    rows = drawn(labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)"), most)
     rows = rows.distinct().checkpoint()  # copies would make their words look common
     sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -185,7 +188,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     documents = prepare(spark).read.parquet(f"{source_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train(documents.select("doc_id", "text").join(labels.where(~held_out(3, 1)), "doc_id"))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where("toxic in (0, 1)")
+    lessons = F.broadcast(drawn(labels.where(~held_out(3, 1))))  # at most about TRAINING_DOCUMENTS rows, so that texts stay where they are
+    model = train(documents.select("doc_id", "text").join(lessons, "doc_id"))
     scored = score_toxicity(documents.select("doc_id", held_out(3, 1).alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
