@@ -2,8 +2,10 @@ from decimal import Decimal
 
 from helpers import envelope, message, messages, order
 
+from tidemark.operators.contracts import load_contract
 from tidemark.plans.bronze import bronze_rows, envelope as envelope_fields
 from tidemark.plans.orders import ORDERS_TOPIC, typed_payload, unparseable, unwrap
+from tidemark.plans.quality import split_by_contract
 
 T = ORDERS_TOPIC
 
@@ -68,3 +70,25 @@ def test_unwrap_tombstones_and_deletes(spark):
     assert rows[1]._deleted and not rows[1]._tombstone and rows[1].order_id == "o-1"
     assert rows[2]._tombstone and not rows[2]._deleted and rows[2].order_id == "o-1" and rows[2].op is None
     assert rows[0].placed_at == "2026-01-05 10:00:00"
+
+
+def test_single_quotes_and_trailing_text_are_malformed(spark):
+    # Deliberately malformed values, made up for the test.
+    good = envelope("c", after=order("o-1"), lsn=1)
+    good = good if isinstance(good, bytes) else good.encode()
+    bad = [b"{'op': 'c'}", good + b" tail", good + b"] tail", good + b"," + good, b""]
+    log = messages(spark, [message(T, value, None, offset=k) for k, value in enumerate([*bad, good])])
+    flags = {r.offset: (r.corrupt, r.op) for r in envelope_fields(log).collect()}
+    assert flags == {**{k: (True, None) for k in range(len(bad))}, len(bad): (False, "c")}
+    assert [r.offset for r in typed_payload(log).collect()] == [r.offset for r in unwrap(log).collect()] == [len(bad)]
+
+
+def test_totals_follow_one_rule(spark):
+    # Deliberately odd totals, made up for the test.
+    totals = {"12.50": "12.50", " 12.5 ": "12.50", "1e3": "1000.00", "1,234.50": None, "NaN": None, "1.5d": None, "": None, True: None, 7: "7.00", 12.345: "12.35"}
+    log = messages(spark, [message(T, envelope("c", after=order(f"o-{k}", total=total), lsn=k), None, offset=k) for k, total in enumerate(totals)])
+    want = {k: total and Decimal(total) for k, total in enumerate(totals.values())}
+    assert {r.offset: r.total for r in typed_payload(log).collect()} == want
+    assert {r.offset: r.total for r in unwrap(log).collect()} == want
+    flagged = {r.lsn for r in split_by_contract(log, load_contract()).where("array_contains(reasons, 'total_type')").collect()}
+    assert flagged == {k for k, total in enumerate(totals) if isinstance(total, str) and want[k] is None}

@@ -54,9 +54,36 @@ def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def listed(text: Column) -> Column:
+    """The text as the first of two items in a JSON array.
+
+    JSON readers stop after the first value and ignore what follows it. In a
+    list, trailing text makes the whole malformed or changes its length.
+    """
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
+
+
+def is_document(items: Column) -> Column:
+    """True when a parsed list (a VARIANT) holds exactly one value before its closing item."""
+    return F.variant_get(items, "$[1]", "variant").isNotNull() & F.variant_get(items, "$[2]", "variant").isNull()
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``_doc``: the value parsed as a JSON VARIANT (null when null, malformed or not UTF-8)."""
-    return parse_once(messages, DOC, F.try_parse_json(value_text(F.col("value"))))
+    items = F.col("_items")
+    parsed = parse_once(messages, "_items", F.try_parse_json(listed(value_text(F.col("value")))))
+    return parse_once(parsed, DOC, F.when(is_document(items), F.variant_get(items, "$[0]", "variant"))).drop("_items")
+
+
+def with_object(messages: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add ``name``: the text parsed once as a JSON object of ``schema``, null when it is anything else."""
+    rows = F.from_json(listed(text), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return parse_once(messages, name, rows).withColumn(name, F.when(F.size(name) == 2, F.col(name)[0]))
+
+
+def amount(value: Column) -> Column:
+    """DECIMAL(18,2) from a JSON number or numeric text (a VARIANT), null for anything else."""
+    return F.try_variant_get(value, "$", "string").try_cast("decimal(18,2)")
 
 
 def get(path: str, dtype: str = "string", doc: str | Column = DOC) -> Column:
@@ -65,26 +92,10 @@ def get(path: str, dtype: str = "string", doc: str | Column = DOC) -> Column:
     return F.try_variant_get(source, path, dtype)
 
 
-# Envelope members as text, so nested row images keep the text they were sent with.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("before", T.StringType()),
-        T.StructField("after", T.StringType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField(
-            "source",
-            T.StructType(
-                [
-                    T.StructField("lsn", T.LongType()),
-                    T.StructField("file", T.StringType()),
-                    T.StructField("pos", T.LongType()),
-                    T.StructField("ts_ms", T.LongType()),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt", T.StringType()),
-    ]
+# Envelope members as text, so nested row images keep the members they were sent with.
+ENVELOPE_SCHEMA = (
+    "before: string, after: string, op: string, ts_ms: bigint, "
+    "source: struct<lsn: bigint, file: string, pos: bigint, ts_ms: bigint>"
 )
 
 
@@ -97,28 +108,20 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
     value is parsed once; only values the parser rejects are parsed a second
     time, to tell valid non-object JSON from malformed text.
     """
-    text = value_text(F.col("value"))
-    env = F.from_json(text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = parse_once(messages.withColumn("_text", text), "_env", env)
-    rejected = F.col("_env._corrupt").isNotNull() & F.try_parse_json(F.col("_env._corrupt")).isNull()
-    corrupt = F.col("value").isNotNull() & (F.col("_text").isNull() | rejected)
-    ok = ~corrupt & F.col("_env.op").isNotNull()
-
-    def member(path: str) -> Column:
-        return F.when(~corrupt, F.col(f"_env.{path}"))
-
+    parsed = with_object(messages.withColumn("_text", value_text(F.col("value"))), "_env", F.col("_text"), ENVELOPE_SCHEMA)
+    malformed = F.col("_env").isNull() & ~F.coalesce(is_document(F.try_parse_json(listed(F.col("_text")))), F.lit(False))
     return parsed.select(
         *messages.columns,
-        member("op").alias("op"),
-        member("ts_ms").alias("event_ts_ms"),
-        member("before").alias("before"),
-        member("after").alias("after"),
-        member("source.lsn").alias("source_lsn"),
-        member("source.file").alias("source_file"),
-        member("source.pos").alias("source_pos"),
-        member("source.ts_ms").alias("commit_ts_ms"),
-        corrupt.alias("corrupt"),
-        F.coalesce(ok, F.lit(False)).alias("parse_ok"),
+        F.col("_env.op").alias("op"),
+        F.col("_env.ts_ms").alias("event_ts_ms"),
+        F.col("_env.before").alias("before"),
+        F.col("_env.after").alias("after"),
+        F.col("_env.source.lsn").alias("source_lsn"),
+        F.col("_env.source.file").alias("source_file"),
+        F.col("_env.source.pos").alias("source_pos"),
+        F.col("_env.source.ts_ms").alias("commit_ts_ms"),
+        (F.col("value").isNotNull() & malformed).alias("corrupt"),
+        F.col("_env.op").isNotNull().alias("parse_ok"),
     )
 
 
@@ -139,8 +142,8 @@ def change_schema(fields: dict[str, str]) -> str:
     """DDL of an envelope whose row images have the given typed members."""
     image = "struct<" + ", ".join(f"`{n}`: {t}" for n, t in fields.items()) + ">"
     return (
-        f"before {image}, after {image}, op string, ts_ms bigint, "
-        "source struct<lsn: bigint, file: string, pos: bigint, ts_ms: bigint>"
+        f"before: {image}, after: {image}, op: string, ts_ms: bigint, "
+        "source: struct<lsn: bigint, file: string, pos: bigint, ts_ms: bigint>"
     )
 
 
@@ -156,8 +159,7 @@ def valid_changes(messages: DataFrame, topic: str, fields: dict[str, str]) -> Da
     as separate rows; callers that need each change once key on the source
     position.
     """
-    env = F.from_json(value_text(F.col("value")), change_schema(fields))
-    parsed = parse_once(messages.where(F.col("topic") == topic), "_env", env)
+    parsed = with_object(messages.where(F.col("topic") == topic), "_env", value_text(F.col("value")), change_schema(fields))
     op = F.col("_env.op")
     img = F.when(op == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
     return parsed.select(

@@ -193,7 +193,7 @@ def replayed_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_counts(messages: DataFrame) -> DataFrame:
     """Deliveries per (topic, key), null keys forming one group, with the topic's total."""
     counts = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_rows"))
+    totals = counts.groupBy("topic").agg(F.sum("messages").alias("topic_rows"))
     return counts.join(totals, "topic")
 
 
@@ -222,7 +222,7 @@ def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """
     keyed = messages.where(F.col("key").isNotNull())
     counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_messages"))
-    totals = keyed.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("topic").agg(F.sum("est_messages").alias("n"))
     return counts.join(totals, "topic").where(F.col("est_messages") >= F.lit(share) * F.col("n")).select(
         "topic", F.col("key").cast("string").alias("key_text"), "est_messages"
     )

@@ -190,20 +190,20 @@ def stock_incremental_import(
     upper: datetime | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Append stock rows modified in ``[last_mark, upper)`` and store ``upper`` as the next mark.
+    """Add stock rows modified in ``[last_mark, upper)`` and store ``upper`` as the next mark.
 
     ``upper`` defaults to the run time and ``last_mark`` to one hour before it.
-    Returns the rows appended by this run with ``next_mark``.
+    A window has a partition of its own, so importing it again replaces its rows.
+    Returns the rows of this window with ``next_mark``.
     """
     prepare(spark)
     upper = upper or datetime.now(timezone.utc)
     last_mark = last_mark or (upper - timedelta(hours=1))
     root = target or run_dir(spark, "stock_import")
     batch = incremental_window(read_table(spark, source_dir, "stock_levels"), "updated_at", last_mark, upper)
-    run_id = f"{upper.strftime('%Y%m%dT%H%M%S%f')}"
-    batch.withColumn("next_mark", F.lit(upper).cast("timestamp")).withColumn("run_id", F.lit(run_id)).write.mode(
-        "append"
-    ).partitionBy("run_id").parquet(f"{root}/stock_levels")
+    run_id = "-".join(mark.strftime("%Y%m%dT%H%M%S%f") for mark in (last_mark, upper))
+    marked = batch.withColumn("next_mark", F.lit(upper).cast("timestamp"))
+    marked.write.mode("overwrite").parquet(f"{root}/stock_levels/run_id={run_id}")
     spark.createDataFrame([(upper,)], "next_mark timestamp").write.mode("append").parquet(f"{root}/_marks")
     schema = T.StructType([*batch.schema.fields, T.StructField("next_mark", T.TimestampType()), T.StructField("run_id", T.StringType())])
     appended = spark.read.schema(schema).parquet(f"{root}/stock_levels").where(F.col("run_id") == run_id)

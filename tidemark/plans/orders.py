@@ -11,6 +11,7 @@ from tidemark.functions.timeparse import parse_iso_timestamp
 from tidemark.operators.changes import apply_changes, latest_by
 from tidemark.operators.envelope import (
     CAPTURED_TOPICS,
+    amount,
     get,
     image,
     parse_envelope,
@@ -23,14 +24,14 @@ from tidemark.sources.tables import read_messages
 
 ORDERS_TOPIC = CAPTURED_TOPICS["orders"]
 
-# Members of an order image, as read from the JSON (text stays text).
+# Members of an order image, as read from the JSON (text stays text; ``amount`` converts the total).
 ORDER_IMAGE = {
     "order_id": "string",
     "customer_id": "string",
     "country": "string",
     "currency": "string",
     "placed_at": "string",
-    "total": "decimal(18,2)",
+    "total": "variant",
     "email": "string",
     "phone": "string",
 }
@@ -71,8 +72,8 @@ def order_changes(messages: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     text as sent.
     """
     ch = valid_changes(messages, topic, ORDER_IMAGE)
-    return ch.withColumnRenamed("placed_at", "placed_at_text").withColumn(
-        "placed_at", parse_iso_timestamp(F.col("placed_at_text"))
+    return ch.withColumnRenamed("placed_at", "placed_at_text").withColumns(
+        {"placed_at": parse_iso_timestamp(F.col("placed_at_text")), "total": amount(F.col("total"))}
     )
 
 
@@ -260,7 +261,7 @@ def unwrap(messages: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
         field("country").alias("country"),
         field("currency").alias("currency"),
         field("placed_at").alias("placed_at"),
-        field("total", "decimal(18,2)").alias("total"),
+        amount(field("total", "variant")).alias("total"),
         get("$.source.lsn", "bigint").alias("lsn"),
         F.coalesce(op == "d", F.lit(False)).alias("_deleted"),
         tomb.alias("_tombstone"),

@@ -16,7 +16,7 @@ from tidemark.operators.contracts import (
     quality_report,
     whole_text,
 )
-from tidemark.operators.envelope import image_documents, is_json_string
+from tidemark.operators.envelope import amount, image_documents, is_json_string
 from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, write_gold
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
@@ -163,7 +163,6 @@ def quarantine_reasons(contract: Contract, changes: DataFrame) -> Column:
     pattern = whole_text(contract.column("country")["pattern"])
     values = list(contract.column("currency")["values"])
     total = F.variant_get(F.col("_image"), "$.total", "variant")
-    total_text = F.try_variant_get(F.col("_image"), "$.total", "string")
     checks = [
         ("order_id_required", F.col("order_id").isNull()),
         ("customer_id_required", F.col("customer_id").isNull()),
@@ -172,7 +171,7 @@ def quarantine_reasons(contract: Contract, changes: DataFrame) -> Column:
         ("currency_required", currency.isNull()),
         ("currency_values", currency.isNotNull() & ~currency.isin(values)),
         ("placed_at_required", F.col("placed_at").isNull()),
-        ("total_type", F.coalesce(is_json_string(total), F.lit(False)) & total_text.try_cast("double").isNull()),
+        ("total_type", F.coalesce(is_json_string(total), F.lit(False)) & amount(total).isNull()),
     ]
     return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
 
