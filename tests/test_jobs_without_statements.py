@@ -120,8 +120,11 @@ def test_incremental_imports_cover_each_row_once(spark, sf001, scratch):
     for lo, hi in zip(marks, marks[1:]):
         batch = inventory.stock_incremental_import(spark, sf001, lo, hi, f"{scratch}/imports").collect()
         assert all(r.next_mark == hi for r in batch)
+        again = inventory.stock_incremental_import(spark, sf001, lo, hi, f"{scratch}/imports").collect()
+        assert sorted(again) == sorted(batch)  # a retried window replaces its rows
         seen += [r.stock_id for r in batch]
     assert inventory.next_mark(spark, f"{scratch}/imports") == marks[-1]
+    assert spark.read.parquet(f"{scratch}/imports/stock_levels").count() == len(seen)
     con = duck(sf001)
     want = con.sql("SELECT stock_id FROM stock_levels WHERE updated_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' "
                    "AND updated_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'").fetchall()
