@@ -3,21 +3,13 @@ import datetime as dt
 from helpers import as_multiset, envelope, message, messages
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import register_table, rows_for_keys, spread
+from tidemark.sources.tables import register_table, rows_for_keys
 from tidemark.streaming.monitoring import ALERT_SCHEMA, HISTORY_SCHEMA, LAST_SCHEMA, alert_batch, negative_alerts, stock_changes
 from tidemark.streaming.orders import create_table
 
 S = "cdc.inventory.stock_levels"
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    slots = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(slots * 2)
-    assert spread(few).rdd.getNumPartitions() == slots
-    assert spread(many) is many
-
-
 def test_rows_for_keys_reads_only_their_partitions(spark, scratch):
     df = spark.range(40).select(F.concat(F.lit("o-"), F.col("id").cast("string")).alias("order_id"),
                                 F.expr("date_add(DATE'2026-01-01', CAST(id % 8 AS INT))").alias("ds"))

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def ordered_long(col: Column, dtype: T.DataType) -> Column:
-    """A LONG whose order follows the column's order (strings: first 7 UTF-8 bytes)."""
+SAMPLE = 10_000  # rows that the bucket boundaries of string columns are taken from
+
+
+def sort_key(col: Column, dtype: T.DataType) -> Column:
+    """A LONG whose order follows the column's order; strings stay whole."""
     if isinstance(dtype, T.StringType):
-        prefix = F.hex(F.substring(F.encode(col, "UTF-8"), 1, 7))
-        return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
+        return col
     if isinstance(dtype, T.TimestampType) or isinstance(dtype, T.TimestampNTZType):
         return F.unix_micros(col.cast("timestamp"))
     if isinstance(dtype, T.DateType):
@@ -31,17 +33,29 @@ def ordered_long(col: Column, dtype: T.DataType) -> Column:
 
 
 def bucket_boundaries(df: DataFrame, keys: dict[str, Column], buckets: int) -> dict[str, list]:
-    """Approximate quantile boundaries per key; one aggregate, ``buckets - 1`` values per key."""
+    """At most ``buckets - 1`` boundaries per key that split the rows about evenly.
+
+    Those of numbers are approximate quantiles. Those of strings come from
+    ``SAMPLE`` random rows, as whole values, so a long common prefix does no harm.
+    They only decide how rows are laid out.
+    """
+    text = [f.name for f in df.select(*[k.alias(n) for n, k in keys.items()]).schema if isinstance(f.dataType, T.StringType)]
     qs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(*[F.percentile_approx(k, qs, 1000).alias(n) for n, k in keys.items()]).first()
-    return {n: sorted(set(v for v in (row[n] or []) if v is not None)) for n in keys}
+    numeric = [F.percentile_approx(k, qs, 1000).alias(n) for n, k in keys.items() if n not in text]
+    found = df.agg(*numeric).first().asDict() if numeric else {}
+    if text:
+        rows = df.select(*[keys[n].alias(n) for n in text]).orderBy(F.rand(7)).limit(SAMPLE).collect()
+        for n in text:
+            values = sorted((r[n] for r in rows if r[n] is not None), key=lambda v: v.encode())
+            found[n] = [values[int(q * len(values))] for q in qs] if values else []
+    return {n: list(dict.fromkeys(v for v in (found[n] or []) if v is not None)) for n in keys}
 
 
 def bucket_of(key: Column, bounds: list) -> Column:
     """Number of boundaries below the key: an order-preserving bucket (nulls go to 0)."""
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b).cast("long") for b in bounds])
+    arr = F.array(*[F.lit(b) for b in bounds])
     return F.coalesce(F.size(F.filter(arr, lambda b: b < key)), F.lit(0))
 
 
@@ -72,7 +86,7 @@ def zorder(
     if clash:
         raise ValueError(f"cannot cluster on partition columns {sorted(clash)}")
     types = {f.name: f.dataType for f in df.schema.fields}
-    keys = {c: ordered_long(F.col(c), types[c]) for c in cluster_cols}
+    keys = {c: sort_key(F.col(c), types[c]) for c in cluster_cols}
     bounds = bucket_boundaries(df, keys, 1 << bits)
     z = interleave([bucket_of(keys[c], bounds[c]) for c in cluster_cols], bits)
     total_bits = bits * len(cluster_cols)

@@ -187,6 +187,8 @@ ANOMALY_Z = 3.5
 # Smallest residual spread, as a share of the series' typical gmv, so a nearly
 # perfect fit does not turn rounding noise into anomalies.
 SPREAD_FLOOR = 0.02
+# Days that a series needs for a fit of its trend and seven weekdays, each seen twice.
+LEAST_DAYS = 14
 
 MODEL_SCHEMA = (
     "ds date, country string, currency string, gmv decimal(18,2), expected double, "
@@ -200,7 +202,8 @@ def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     Two passes of least squares; the second drops days whose residual is far
     from the first fit, so anomalies do not bend the model. The score is the
     residual over the robust spread (1.4826 x median absolute deviation, at
-    least 2% of the series' median gmv).
+    least 2% of the series' median gmv). A series of fewer than ``LEAST_DAYS``
+    days is returned without a score and is never anomalous.
     """
     threshold = ANOMALY_Z
     pdf = pdf.sort_values("ds").reset_index(drop=True)
@@ -210,7 +213,7 @@ def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     x = np.column_stack([np.ones_like(t), t - (t.mean() if len(t) else 0.0)] + [(wd == d).astype(float) for d in range(1, 7)])
     expected = np.full(len(y), np.nan)
     score = np.full(len(y), np.nan)
-    if len(y) >= 14:
+    if len(y) >= LEAST_DAYS:
         keep = np.ones(len(y), dtype=bool)
         for _ in range(2):
             coef, *_ = np.linalg.lstsq(x[keep], y[keep], rcond=None)

@@ -798,3 +798,69 @@ spine AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-01-07
 SELECT s.ds, 'ok' AS status, count(l.order_id) AS orders FROM spine s LEFT JOIN live l ON l.ds = s.ds GROUP BY s.ds
 """,
 )
+
+# ---------------------------------------------------------------- tables over several sources
+
+ORDERS_WITH_CUSTOMER_VERSION = _with(
+    _ORDERS,
+    f""",
+history AS ({CUSTOMER_HISTORY})
+SELECT o.order_id, o.customer_id, o.placed_at, o.currency, o.total, h.version AS customer_version,
+       h.segment, h.country AS customer_country, h.version IS NOT NULL AS matched
+FROM live o LEFT JOIN history h
+  ON o.customer_id = h.customer_id AND h.valid_from <= o.placed_at AND (h.valid_to IS NULL OR o.placed_at < h.valid_to)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY h.version DESC NULLS LAST) = 1
+""",
+)
+
+CHANNEL_SALES_DAILY = _with(
+    _ORDERS + "," + _PARTNER,
+    """,
+sales AS (
+  SELECT ds, 'own' AS channel, NULL AS partner, currency, total FROM live
+  UNION ALL
+  SELECT CAST(placed_at AS DATE), 'partner', partner, NULL, total FROM landing
+)
+SELECT ds, channel, partner, currency, count(*) AS orders, CAST(sum(total) AS DECIMAL(18,2)) AS gmv
+FROM sales GROUP BY ALL
+""",
+)
+
+CLOSING_STOCK_DAILY = _with(
+    _CHANGES,
+    """,
+moves AS (
+  SELECT DISTINCT TRY_CAST(json_extract(img, '$.product_id') AS BIGINT) AS product_id,
+         json_extract_string(img, '$.warehouse') AS warehouse, op, source_file, source_pos,
+         TRY_CAST(json_extract(img, '$.qty') AS INTEGER) AS qty, CAST(make_timestamp(commit_ms * 1000) AS DATE) AS day
+  FROM changes WHERE topic = 'cdc.inventory.stock_levels'
+),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS ds FROM moves)
+SELECT ds, product_id, warehouse, arg_max_null(qty, (source_file, source_pos)) AS closing_qty,
+       count(*) FILTER (day = ds) AS changes
+FROM days JOIN moves ON day <= ds GROUP BY ds, product_id, warehouse
+HAVING arg_max(op, (source_file, source_pos)) <> 'd'
+""",
+)
+
+STOCK_RECONCILIATION = _with(
+    _STOCK,
+    """,
+streamed AS (SELECT * FROM stock WHERE op <> 'd')
+SELECT coalesce(t.product_id, s.product_id) AS product_id, coalesce(t.warehouse, s.warehouse) AS warehouse, t.stock_id,
+       s.qty AS stream_qty, t.qty AS table_qty, CAST(s.qty AS BIGINT) - t.qty AS qty_diff,
+       s.updated_at AS stream_updated_at, timezone('UTC', t.updated_at) AS table_updated_at,
+       CASE WHEN s.op IS NULL THEN 'table_only' WHEN t.stock_id IS NULL THEN 'stream_only'
+            WHEN s.qty = t.qty THEN 'equal' ELSE 'different' END AS status
+FROM streamed s FULL OUTER JOIN stock_levels t ON s.product_id = t.product_id AND s.warehouse = t.warehouse
+""",
+)
+
+PUBLISHED_ORDERS = _with(
+    _ORDERS,
+    """
+SELECT order_id, customer_id, country, currency, placed_at, total,
+       substr(sha256(email), 1, 32) AS email, substr(sha256(phone), 1, 32) AS phone
+FROM latest WHERE op <> 'd'
+""",
+)

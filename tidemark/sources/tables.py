@@ -17,25 +17,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than task slots over all slots.
+def read_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The dump of change topics: Kafka's own columns, one row per delivery.
 
-    Parsing JSON dominates the change-log jobs; a small dump stored as a few
-    row groups would otherwise be parsed by a few cores while the rest idle.
-    A large input already has far more splits than slots and is returned
-    unchanged, so this never adds a shuffle at scale.
+    Parsing dominates the change-log jobs, and a small dump stored as a few row
+    groups keeps few cores busy. Setting ``tidemark.input.partitions`` in the
+    session deals the raw messages over that many tasks first. It is off by
+    default, as it shuffles the whole input.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as is
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
-def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The dump of change topics: Kafka's own columns, one row per delivery."""
-    return spread(read_table(spark, root, "cdc_messages").select(*MESSAGE_COLUMNS))
+    messages = read_table(spark, root, "cdc_messages").select(*MESSAGE_COLUMNS)
+    partitions = spark.conf.get("tidemark.input.partitions", None)
+    return messages.repartition(int(partitions)) if partitions else messages
 
 
 # ------------------------------------------------------------------ catalog tables
@@ -65,6 +57,18 @@ def register_table(
     return name
 
 
+def register_if_absent(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_cols: list[str]) -> bool:
+    """Register ``path`` under ``name`` unless that table exists; tells whether it was created.
+
+    An existing table keeps its location, its partitions and its rows.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if spark.catalog.tableExists(name):
+        return False
+    register_table(spark, name, path, schema, partition_cols)
+    return True
+
+
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Temporarily set how INSERT OVERWRITE treats partitions (``static`` or ``dynamic``).
