@@ -3,6 +3,7 @@ import random
 from helpers import as_multiset, envelope, message, messages, order
 from pyspark.sql import functions as F
 
+from tidemark.plans.inventory import order_lines_current
 from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders
 from tidemark.streaming.bronze import fanout_writer, read_fanout, read_bronze, run_until_caught_up, start_bronze
 from tidemark.streaming.monitoring import (
@@ -16,6 +17,7 @@ from tidemark.streaming.monitoring import (
     start_stock_alerts,
     stock_changes,
 )
+from tidemark.streaming.order_lines import stream_order_lines_current
 from tidemark.streaming.orders import GOLD_SCHEMA, STATE_SCHEMA, create_table, silver_view, start_order_refresh
 from tidemark.streaming.sources import landing_stream
 
@@ -169,3 +171,12 @@ def test_message_stream_reads_a_folder_of_part_files(spark, data_root, scratch):
     query = message_stream(spark, scratch, 1).writeStream.format("memory").queryName("from_folder").option("checkpointLocation", f"{scratch}/marks").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("from_folder").count() == messages.count()
+
+
+def test_streamed_order_lines_equal_batch_with_one_file_per_batch(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/cdc_messages.parquet")
+    rows.repartition(4).write.parquet(f"{scratch}/cdc_messages.parquet")
+    got = stream_order_lines_current(spark, scratch, f"{scratch}/warehouse", max_files_per_trigger=1)
+    want = as_multiset(order_lines_current(spark, scratch).collect())
+    assert as_multiset(got.collect()) == want and want
+    assert got.count() == stream_order_lines_current(spark, scratch, f"{scratch}/warehouse").count()  # restarted without new input
