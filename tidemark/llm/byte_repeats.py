@@ -109,6 +109,8 @@ def _texts(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iter
     for batch in batches:
         found = []
         for doc_id, text, starts in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("starts"), strict=True):
+            if not starts.is_valid:
+                continue
             text = text.as_py().encode()
             least, _, start, size, _ = _runs(np.frombuffer(text, np.uint8), np.array([0, len(text)]), length)
             asked = np.isin(start, starts.values.to_numpy())
@@ -238,7 +240,8 @@ def repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
     spans = "doc_id bigint, starts array<int>, ends array<int>"
     hashed = packed.groupBy("bucket").applyInArrow(lambda table: _by_hash(table, length, parts), SPANS).checkpoint()
     asked = hashed.groupBy("part").applyInArrow(lambda table: _by_document(_asked(table)), spans)
-    sent = texts.join(asked.hint("shuffle_hash"), "doc_id").mapInArrow(lambda batches: _texts(batches, length, buckets), "bucket int, doc bigint, start int, size int, bytes binary")
+    # A left join, so that the texts are shuffled just as they are once more to cut them, and Spark does it only once.
+    sent = documents.select("doc_id", "text").join(asked.hint("shuffle_hash"), "doc_id", "left").mapInArrow(lambda batches: _texts(batches, length, buckets), "bucket int, doc bigint, start int, size int, bytes binary")
     scanned = sent.groupBy("bucket").applyInArrow(lambda table: _by_suffixes(table, length, parts), SPANS)
     return hashed.union(scanned).groupBy("part").applyInArrow(_by_document, spans)
 
