@@ -87,6 +87,24 @@ def test_repeated_lines_go_and_single_ones_stay(spark):
     assert found == {1: (rows[0][1], 0), 2: ("c\n\nd\na", 6), 3: (None, 0), 4: ("", 0), 5: ("a\nb", 0)}
 
 
+def test_repeated_runs_of_few_long_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    pool = [prose(k, size) for k, size in enumerate([60, 55, 30, 30, 20, 8, 5, 1, 1, 1])]
+    texts = {k: [rng.choice(pool) if rng.random() < 0.7 else prose(1000 * k + j, 12) for j in range(rng.randint(1, 9))] for k in range(1, 60)}
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_repeats.remove_repeated_lines(spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id bigint, text string")).collect()}
+    seen = set()
+    for doc_id, lines in texts.items():
+        gone = [False] * len(lines)
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if len(run) >= 3 or len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone[start:end] = [True] * len(run)
+                    seen.add(run)
+        assert found[doc_id] == ("\n".join(x for x, g in zip(lines, gone, strict=True) if not g), sum(gone))
+
+
 def test_packing_keeps_every_piece_without_gaps(corpus):
     documents, texts = corpus
     rows = packing.packed_pieces(documents, capacity=64, with_ids=True).toPandas().sort_values(["sequence_id", "offset"])

@@ -1,14 +1,14 @@
 """Removal of runs of lines that an earlier place of the corpus already has.
 
-Each text gives fingerprints of three consecutive lines, of which winnowing keeps
-the smallest in every three. Every later position of a fingerprint is joined with
-its first position, the match is extended line by line both ways, and the run is
-deleted. Extending by two lines is enough: a longer run holds its next
-fingerprint by then, whose own match goes on.
-
-So a repeated run of five lines or more is always found, and nothing shorter than
-three lines is ever deleted. The first position of a fingerprint is the one in
-the smallest document, and there the one nearest to the beginning.
+A repeated run is deleted if it has at least 50 words or three lines, so that
+neither long paragraphs nor blocks of short lines are kept twice, while a short
+line that many texts share stays.
+
+Each text gives the shortest stretches of that size that begin or end at each of
+its lines. Any longer run is made up of such stretches, so a run is found wherever
+it begins, however many lines it has, and wherever its single lines stand first.
+The first place of a stretch is in the smallest document, and there the one
+nearest to the beginning.
 """
 
 from __future__ import annotations
@@ -21,60 +21,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.arrays import Hashes, lists, merged, sliding_min, text_slices, word_codes, words
+from tidemark.llm.arrays import Hashes, merged, text_slices, word_codes, words
 from tidemark.session import prepare
 
-GRAM = 3  # lines in a fingerprint
-WINDOW = 3  # fingerprints of which the smallest is kept
-AROUND = WINDOW - 1  # lines to compare on either side
+WORDS = 50  # words in a run that is deleted, at least,
+LINES = 3  # or lines, if they are short
 BREAKS = np.arange(256) == 0x0A
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest stretches of enough words or lines, and whether the same text has each one before."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for part, data, offsets in text_slices(batch, "text"):
             starts, ends, before = words(data, offsets, BREAKS)
-            lines = word_codes(data, starts, ends)
-            grams = Hashes(lines).every(GRAM)
+            hashes = Hashes(word_codes(data, starts, ends))
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
-            grams = np.where(text[: len(grams)] == text[GRAM - 1 :], grams, np.uint64(0xFFFFFFFFFFFFFFFF)) if len(grams) else grams
-            padded = np.pad(grams, WINDOW - 1, constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
-            least = sliding_min(padded, WINDOW)  # least[i]: of the window that ends at i
-            chosen = np.zeros(len(grams), bool)
-            for shift in range(WINDOW if len(grams) else 0):
-                chosen |= grams == least[shift : shift + len(grams)]
-            at = np.flatnonzero(chosen & (grams != np.uint64(0xFFFFFFFFFFFFFFFF)))
-            near = at[:, None] + np.r_[-AROUND:0, GRAM : GRAM + AROUND]
-            inside = (near >= 0) & (near < len(lines))
-            near = np.where(inside, near, 0)
-            inside &= text[near] == text[at][:, None] if len(at) else inside
-            around = np.where(inside, lines[near] | np.uint64(1), np.uint64(0)) if len(at) else near.astype(np.uint64)
+            line = np.arange(len(starts))
+            so_far = np.searchsorted(words(data, offsets)[0], np.r_[starts, len(data)])  # words before each line
+            start = np.r_[line, np.maximum(np.searchsorted(so_far, so_far[1:] - WORDS, "right") - 1, line + 1 - LINES)]
+            end = np.r_[np.minimum(np.searchsorted(so_far, so_far[:-1] + WORDS), line + LINES), line + 1]
+            text = np.r_[text, text]
+            inside = (start >= before[text]) & (end <= before[text + 1])
+            start, end = np.divmod(np.unique(start[inside] * (LINES + 1) + (end - start)[inside]), LINES + 1)
+            end += start
+            text = np.searchsorted(before, start, "right") - 1
+            stretch = hashes.between(start, end)
+            order = np.lexsort((start, stretch, text))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (stretch[order[1:]] == stretch[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[at].view(np.int64)), pa.array(ids[part][text[at]]), pa.array((at - before[text[at]]).astype(np.int32)), lists(around.ravel().view(np.int64), np.arange(len(at) + 1) * 2 * AROUND)],
-                names=["gram", "doc_id", "line", "around"],
+                [pa.array(stretch.view(np.int64)), pa.array(ids[part][text]), pa.array((start - before[text]).astype(np.int32)), pa.array((end - before[text]).astype(np.int32)), pa.array(again)],
+                names=["stretch", "doc_id", "start", "end", "again"],
             )
 
 
-def _reach(side: range) -> F.Column:
-    """How many lines on one side agree, going outwards."""
-    reach = F.lit(0)
-    for k in reversed(side):
-        reach = F.when((F.col("around")[k] == F.col("first.around")[k]) & (F.col("around")[k] != 0), reach + 1).otherwise(0)
-    return reach
-
-
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """Runs of lines that repeat earlier ones: ``doc_id`` and the half-open spans ``starts`` and ``ends``.
 
     Lines count from 0, without empty ones. Documents without repeats have no row.
     """
-    grams = documents.select("doc_id", "text").where("text is not null").mapInArrow(_fingerprints, "gram bigint, doc_id bigint, line int, around array<bigint>")
-    first = grams.groupBy("gram").agg(F.min(F.struct("doc_id", "line", "around")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = grams.join(first, "gram").where("doc_id != first.doc_id or line != first.line")
-    before, after = _reach(range(AROUND - 1, -1, -1)), _reach(range(AROUND, 2 * AROUND))
-    spans = later.select("doc_id", (F.col("line") - before).alias("start"), (F.col("line") + GRAM + after).alias("end"))
-    return spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = documents.select("doc_id", "text").where("text is not null").mapInArrow(_stretches, "stretch bigint, doc_id bigint, start int, end int, again boolean")
+    first = found.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # by another key than the groups', both sides are shuffled for the join, and Spark can split a stretch that very many texts have
+    later = found.withColumn("key", F.bitwise_not("stretch")).join(first.select(F.bitwise_not("stretch").alias("key"), "first"), "key").where("again or doc_id != first")
+    return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def _without(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
