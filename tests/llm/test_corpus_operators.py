@@ -124,6 +124,16 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.where("consistency = 1").collect()} == {(1, 7), (2, 7)}
 
 
+def test_benchmark_items_are_found_at_each_place_of_their_own(spark):
+    # invented questions
+    repeated = "Tom has 3 apples and Ann has 4 apples and Bob has 5 apples"
+    question = "at the market old Tom bought 3 apples and then 5 more pears before his friend gave Tom another 2 plums"
+    other = question.replace("Tom", "Ann").replace("3", "7")
+    documents = [(1, repeated), (2, f"{other}\n{question.replace('Tom', 'Bob')}"), (3, f"{question[:52]} {prose(1, 900)} {question[52:]}"), (4, prose(2, 50))]
+    leaks = decontamination.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame([(1, repeated), (2, question)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.where("consistency = 1").collect()} == {(1, 1), (2, 2)}
+
+
 def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (300, 12))
