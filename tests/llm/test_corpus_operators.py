@@ -134,6 +134,15 @@ def test_benchmark_items_are_found_at_each_place_of_their_own(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.where("consistency = 1").collect()} == {(1, 1), (2, 2)}
 
 
+def test_benchmark_items_are_found_with_other_first_names_and_long_numbers(spark):
+    # invented questions
+    question = "Tom has 3 apples. Tom buys 5 more apples at the shop. How many apples does Tom have now?"
+    price = "the old farm sold 1,200 eggs in the first week and then 3.5 tons of corn"
+    documents = [(1, question.replace("Tom", "Ann")), (2, f"{question}\n{question.replace('Tom', 'Bob')}"), (3, price.replace("1,200", "900").replace("3.5", "4")), (4, prose(2, 50))]
+    leaks = decontamination.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame([(1, question), (2, price)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.where("consistency = 1").collect()} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (300, 12))

@@ -7,6 +7,9 @@ document holds most of its windows and fills the item's placeholders consistentl
 so that one name or number of the question is always replaced by the same one.
 Places are told apart by how far the document's words are shifted against the
 item's, so a page can hold many variants of one question.
+
+A capitalised word that begins a sentence may be a name or not. Windows with such
+a word are made for both readings, and either may match.
 """
 
 from __future__ import annotations
@@ -43,12 +46,23 @@ def _one_by_one(texts: list[str]) -> np.ndarray:
 UNIT_CODES = np.sort(_one_by_one(UNITS))
 
 
+def _joined_numbers(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``data`` with points and commas between two digits made part of the number."""
+    digit = (data >= 48) & (data <= 57)
+    inner = np.zeros(len(data), bool)
+    inner[1:-1] = digit[:-2] & digit[2:] & np.isin(data[1:-1], list(b".,"))
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    inner[edges] = inner[edges - 1] = False
+    return np.where(inner, np.uint8(0xFF), data)
+
+
 def _templates(data: np.ndarray, offsets: np.ndarray):
     """Hash, text, place in it, placeholder values and reading of each window.
 
     Values are filled up with zeros. The reading is true where all capitalised
     words are names, and false where those that begin a sentence are not.
     """
+    data = _joined_numbers(data, offsets)
     starts, ends, before = words(data, offsets, BETWEEN)
     if len(starts) < WINDOW:
         none = np.zeros(0, np.int64)
@@ -63,8 +77,9 @@ def _templates(data: np.ndarray, offsets: np.ndarray):
     unit = np.r_[False, number[:-1]] & np.isin(value, UNIT_CODES)
     counts = np.maximum(np.diff(before) - WINDOW + 1, 0)
     places, texts = ranges(before[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    unsure = np.r_[0, np.cumsum(capital & opens)]
     readings = []
-    for name, chosen in ((capital & ~opens, slice(None)),):
+    for name, chosen in ((capital, slice(None)), (capital & ~opens, unsure[places + WINDOW] > unsure[places])):
         kind = np.select([number, name, unit], [1, 2, 3], 0)
         windows = Hashes(np.where(kind > 0, mix(kind.astype(np.uint64)), value)).every(WINDOW)
         filled = np.r_[0, np.cumsum(kind > 0)]
