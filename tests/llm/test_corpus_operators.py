@@ -170,6 +170,17 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert min(found[1], found[4]) > 0.7 > 0.3 > max(found[2], found[3])
 
 
+def test_rare_insults_count_and_words_of_copied_texts_do_not(spark):
+    # invented texts; the insults are made up for the test
+    rng = random.Random(8)
+    insults = ["".join(rng.choice("qrstuvwxyz") for _ in range(8)) for _ in range(60)]
+    rows = [(f"{prose(k, 12)} {insults[k % 60]}", 1) for k in range(1320)] + [(prose(k, 12), 0) for k in range(2000, 4600)]
+    rows += [(f"{prose(1, 60)} wuzzytail {prose(k, 1)}{k}", 1) for k in range(5000, 5060)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    found = {word for word in [*insults, "wuzzytail"] if any(f"{word}".startswith(term) for term in model.lexicon)}
+    assert found == set(map(toxicity.fold, insults))
+
+
 def test_licence_notices(spark):
     rows = [(k, prose(k, 30) + "\n" + prose(k + 100, 12)) for k in range(50)] + [(60, "Released under the MIT License.\nabc"), (61, "Licensed under the Apache License, Version 2.0."), (62, None), (63, "")]
     found = {(r.doc_id, r.paragraph): r.family for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}

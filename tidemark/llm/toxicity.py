@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.arrays import LOWER, Hashes, mix, ranges, text_slices, word_codes, words
 from tidemark.llm.language import held_out
 from tidemark.session import prepare
 
 TRAINING_DOCUMENTS = 20_000  # about as many labelled documents are learned from
 SHORTEST = 4  # letters in the shortest lexicon entry
-COMMON = 0.02  # share of the toxic documents that hold an entry, at least; rarer ones can stem from copies of one text
+BANDS, ROWS = 8, 3  # texts that agree in all rows of a band of minimum hashes are near-copies
 
 # Characters that stand in for letters. The letters i and l share one form, as 1 and | can mean either.
 LOOKALIKES = {
@@ -90,15 +91,52 @@ def density(text: str | None, matcher: ahocorasick.Automaton) -> float:
     return max(total, 0.0) / math.log2(2 + text.count(" ")) if total else 0.0
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each word beginning, for either label."""
-    counts = (Counter(), Counter())
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of each text that near-copies share, from its runs of three words; a shorter text has only its id."""
     for batch in batches:
-        for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-            found = set(fold(text.as_py()).split())
-            counts[int(toxic.as_py() == 1)].update({word[:end] for word in found for end in range(SHORTEST, min(len(word), 12) + 1)})
-    for toxic, terms in enumerate(counts):
-        yield pa.RecordBatch.from_arrays([pa.array(terms.keys(), pa.string()), pa.array([toxic] * len(terms), pa.int32()), pa.array(terms.values(), pa.int64())], names=["term", "toxic", "n"])
+        for part, data, offsets in text_slices(batch, "text"):
+            rows = batch.slice(part.start, part.stop - part.start)
+            starts, ends, before = words(data, offsets)
+            counts = np.maximum(np.diff(before) - 2, 0)
+            long = np.flatnonzero(counts)
+            runs = Hashes(word_codes(LOWER[data], starts, ends)).every(3)[ranges(before[:-1], counts)]
+            first = (np.cumsum(counts) - counts)[long]
+            bands = np.repeat(rows.column("id").to_numpy()[:, None], BANDS, axis=1)
+            for band in range(BANDS if len(long) else 0):
+                least = [np.minimum.reduceat(mix(runs + np.uint64(band * ROWS + row)), first) for row in range(ROWS)]
+                bands[long, band] = mix(least[0] + mix(least[1] + mix(least[2]))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("toxic").cast(pa.int32()), *(pa.array(band) for band in bands.T.copy())], names=["id", "toxic", *(f"band{k}" for k in range(BANDS))])
+
+
+def _groups(bands: np.ndarray) -> np.ndarray:
+    """For each text the number of the first one that it is linked to by shared bands."""
+    label = np.arange(len(bands))
+    keys = [np.unique(band, return_inverse=True)[1] for band in bands.T]
+    while True:
+        before = label.copy()
+        for key in keys:
+            least = np.full(len(label), len(label))
+            np.minimum.at(least, key, label)
+            label = least[key]
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _term_counts(copies: dict[int, int]):
+    """Counts the texts that hold each word beginning, for either label; those of one group of ``copies`` apart, to count once."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[int, int | None], Counter] = {}
+        for batch in batches:
+            for number, text, toxic in zip(*(batch.column(name).to_pylist() for name in ("id", "text", "toxic")), strict=True):
+                terms = {word[:end] for word in set(fold(text).split()) for end in range(SHORTEST, min(len(word), 12) + 1)}
+                counts.setdefault((int(toxic == 1), copies.get(number)), Counter()).update(terms)
+        for (toxic, group), terms in counts.items():
+            n = len(terms)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.keys(), pa.string()), pa.array([toxic] * n, pa.int32()), pa.array([group] * n, pa.int64()), pa.array(terms.values(), pa.int64())], names=["term", "toxic", "copies", "n"])
+
+    return counted
 
 
 def _lexicon(counted, toxic: int, clean: int) -> dict[str, float]:
@@ -141,20 +179,25 @@ def train(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most: int
     """Learn lexicon and curve from columns ``text`` and ``toxic`` (0 or 1); other rows are left out.
 
     About ``most`` rows are drawn at random. An entry needs a likelihood ratio
-    that chance gives less than once in a million. Without toxic or clean rows
+    that chance gives less than once in a million, where near-copies of one text
+    count once. Without toxic or clean rows
     the lexicon is empty and every score is the same.
     """
     rows = drawn(labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)"), most)
-    rows = rows.distinct().checkpoint()  # copies would make their words look common
-    sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    rows = rows.distinct().withColumn("id", F.xxhash64("text", "toxic")).checkpoint()  # copies would make their words look common
+    texts = rows.mapInArrow(_bands, ", ".join(["id bigint, toxic int", *(f"band{k} bigint" for k in range(BANDS))])).toPandas()  # about ``most`` rows
+    texts["group"] = _groups(texts.filter(like="band").to_numpy(np.int64))
+    toxic, clean = (texts.loc[texts["toxic"] == label, "group"].nunique() for label in (1, 0))
+    near = texts[texts["group"].duplicated(keep=False)]
+    copies = dict(zip(near["id"].tolist(), near["group"].tolist(), strict=True))
     if not toxic or not clean:
         return ToxicityModel({}, tuple(exceptions), math.log((toxic + 0.5) / (clean + 0.5)), 0.0)
     bad, good = F.sum(F.expr("if(toxic = 1, n, 0)")), F.sum(F.expr("if(toxic = 0, n, 0)"))
-    terms = rows.mapInArrow(_term_counts, "term string, toxic int, n bigint").groupBy("term").agg(bad.alias("bad"), good.alias("good"))
+    terms = rows.mapInArrow(_term_counts(copies), "term string, toxic int, copies bigint, n bigint")
+    terms = terms.groupBy("term", "toxic", "copies").agg(F.expr("if(copies is null, sum(n), 1)").alias("n")).groupBy("term").agg(bad.alias("bad"), good.alias("good"))
     share = F.lit(toxic / (toxic + clean))
     surprise = 2 * (F.col("bad") * F.log(F.col("bad") / ((F.col("bad") + F.col("good")) * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / ((F.col("bad") + F.col("good")) * (1 - share)))).otherwise(0))
-    strong = terms.where((F.col("bad") > 0) & (F.col("bad") * clean > 32 * F.col("good") * toxic) & (surprise > 28) & (F.col("bad") >= COMMON * toxic)).collect()
+    strong = terms.where((F.col("bad") > 0) & (F.col("bad") * clean > 32 * F.col("good") * toxic) & (surprise > 28)).collect()
     model = ToxicityModel(_lexicon([tuple(r) for r in strong], toxic, clean), tuple(exceptions), 0.0, 0.0)
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +205,7 @@ def train(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most: int
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([density(t, matcher) for t in batch.column("text").to_pylist()], pa.float64()), batch.column("toxic")], names=["x", "toxic"])
 
-    measured = rows.mapInArrow(densities, T.StructType([T.StructField("x", T.DoubleType()), rows.schema["toxic"]])).toPandas()
+    measured = rows.select("text", "toxic").mapInArrow(densities, T.StructType([T.StructField("x", T.DoubleType()), rows.schema["toxic"]])).toPandas()
     intercept, slope = _curve(measured["x"].to_numpy(float), measured["toxic"].to_numpy(float))
     return ToxicityModel(model.lexicon, model.exceptions, intercept, max(slope, 0.0))
 
