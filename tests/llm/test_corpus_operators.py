@@ -187,6 +187,17 @@ def test_licence_notices(spark):
     assert found == {(60, 0): "mit", (61, 0): "apache"}
 
 
+def test_licence_notices_in_long_paragraphs(spark):
+    grant = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, "
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+    )
+    notices = [grant, f"{prose(1, 12)}. Released under the MIT License. {prose(2, 12)}"]
+    rows = [(k, prose(k, 30) + "\n" + prose(k + 100, 12)) for k in range(50)] + [(60 + k, text) for k, text in enumerate(notices)]
+    found = {r.doc_id: r.family for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {60: "mit", 61: "mit"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     for operator in (word_repeats.remove_repeated_passages, byte_repeats.remove_repeated_strings, near_duplicates.near_duplicates, line_repeats.remove_repeated_lines, packing.packed_pieces):

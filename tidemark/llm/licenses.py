@@ -4,8 +4,8 @@ A paragraph is a line of text. Its features are the distinct pairs of neighbouri
 words. A logistic regression with a sparsity penalty learns them from pieces of
 the templates, against ordinary paragraphs of the corpus and licence-like wording
 of no known family. A temperature, chosen on held-out paragraphs, calibrates the
-probabilities. A predicted family stands if the paragraph shares enough word pairs
-with one of its templates, and is ``unknown`` otherwise.
+probabilities. A predicted family stands if the paragraph holds enough of one of its
+templates, or is itself mostly a piece of one, and is ``unknown`` otherwise.
 
 Training sees a bounded number of paragraphs. Scoring covers all of them with
 built-in functions: the word pairs are joined with the small table of weights.
@@ -23,6 +23,7 @@ from tidemark.session import prepare, shared_dir
 
 ORDINARY, UNKNOWN = "none", "unknown"
 PARAGRAPHS = 4000  # ordinary paragraphs that are learned from, about
+WHOLE = 20.0  # a whole notice counts as much as so many pieces or ordinary paragraphs, as a short one has no pieces
 
 # Notices by which licences are usually named in a text.
 TEMPLATES = {
@@ -53,15 +54,19 @@ TEMPLATES = {
         "You may copy and share this document under the conditions of its own license.",
         "Licensed under the terms that are stated in the accompanying file.",
         "Distributed under a custom license; contact the publisher for permission.",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "This is free and unencumbered software released into the public domain.",
     ),
 }
 
 
 def word_pairs(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """``rows`` with the pairs of neighbouring words of a text; the last word is a pair of its own."""
-    split = rows.withColumn("_words", F.split(F.lower(column), r"[^a-z0-9]+"))
-    following = F.slice("_words", F.lit(2), F.size("_words"))
-    return split.withColumn(name, F.zip_with("_words", following, lambda a, b: F.concat_ws(" ", a, b))).drop("_words")
+    """``rows`` with the pairs of neighbouring words of a text, which stay the same if text is added around them."""
+    split = rows.withColumn("_words", F.array_remove(F.split(F.lower(column), r"[^a-z0-9]+"), ""))
+    first, following = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 1, F.lit(0))), F.slice("_words", F.lit(2), F.size("_words"))
+    return split.withColumn(name, F.zip_with(first, following, lambda a, b: F.concat_ws(" ", a, b))).drop("_words")
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -80,7 +85,7 @@ def _lessons(paragraphs: DataFrame, templates: DataFrame) -> DataFrame:
     ordinary = word_pairs(paragraphs.select(F.lit(ORDINARY).alias("family"), F.col("paragraph").alias("text")), "text", "pairs")
     ordinary = ordinary.where(F.size(F.array_intersect("pairs", F.lit(known))) * 2 < F.size("pairs"))  # the others may be notices
     lessons = word_pairs(pieces, "text", "pairs").unionByName(ordinary.withColumn("entire", F.lit(False)))
-    return lessons.select("family", "pairs", (~F.col("entire") & (F.pmod(F.xxhash64("text"), F.lit(5)) == 0)).alias("held_out"))
+    return lessons.select("family", "pairs", F.when(F.col("entire"), WHOLE).otherwise(1.0).alias("weight"), (~F.col("entire") & (F.pmod(F.xxhash64("text"), F.lit(5)) == 0)).alias("held_out"))
 
 
 def train(documents: DataFrame) -> tuple[DataFrame, list[str], list[float]]:
@@ -95,26 +100,26 @@ def train(documents: DataFrame) -> tuple[DataFrame, list[str], list[float]]:
     families = sorted({ORDINARY, *TEMPLATES})
     labelled = lessons.withColumn("label", (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double"))
     if not lessons.where(F.col("family") == ORDINARY).limit(1).count():  # a corpus without text still gets a model
-        labelled = labelled.union(spark.createDataFrame([(ORDINARY, [""], False, float(families.index(ORDINARY)))], labelled.schema))
+        labelled = labelled.union(spark.createDataFrame([(ORDINARY, [""], 1.0, False, float(families.index(ORDINARY)))], labelled.schema))
     counter = CountVectorizer(inputCol="pairs", outputCol="features", minDF=1.0, vocabSize=20_000).fit(labelled.where(F.col("family") != ORDINARY))
-    learned = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=40).fit(counter.transform(labelled.where("not held_out")))
+    learned = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.0005, elasticNetParam=0.5, maxIter=40).fit(counter.transform(labelled.where("not held_out")))
     held = learned.transform(counter.transform(labelled.where("held_out"))).select(vector_to_array("rawPrediction").alias("raw"), F.col("label").cast("int").alias("label"))
     scales = held.withColumn("scale", F.explode(F.lit([x / 4 for x in range(1, 17)])))
     loss = F.log(F.aggregate("raw", F.lit(0.0), lambda a, x: a + F.exp(F.col("scale") * (x - F.array_max("raw"))))) - F.col("scale") * (F.col("raw")[F.col("label")] - F.array_max("raw"))
     best = scales.groupBy("scale").agg(F.avg(loss).alias("loss")).orderBy("loss", "scale").first()
     scale = best["scale"] if best else 1.0
     weights = learned.coefficientMatrix.toArray().T * scale
-    rows = [(pair, row.tolist()) for pair, row in zip(counter.vocabulary, weights, strict=True) if row.any()]
+    rows = [(pair, row.tolist()) for pair, row in zip(counter.vocabulary, weights, strict=True)]  # those without weight still count for the similarity
     return spark.createDataFrame(rows, "pair string, weights array<double>"), families, (learned.interceptVector.toArray() * scale).tolist()
 
 
 def find_licenses(documents: DataFrame, least: float = 0.5) -> DataFrame:
     """Licence notices: ``doc_id``, ``paragraph`` (its line, from 0), ``family``, ``probability`` and ``similarity``.
 
-    ``similarity`` is the share of the paragraph's word pairs that the closest
-    template of the predicted family has; below ``least`` the family is
-    ``unknown``, and licence-like wording without any likeness is left out. Null and
-    empty texts have no paragraph; other columns are ignored.
+    ``similarity`` is the share of word pairs that the paragraph and the closest
+    template of the predicted family have in common, of the shorter one's; so a
+    notice counts in full inside a long paragraph. Below ``least`` the family is
+    ``unknown``. Null and empty texts have no paragraph; other columns are ignored.
     """
     shared_dir(documents.sparkSession)
     weights, families, intercepts = train(documents)
@@ -132,10 +137,10 @@ def find_licenses(documents: DataFrame, least: float = 0.5) -> DataFrame:
         (1 / sum(F.exp(w - F.col("top")) for w in classes)).alias("probability"),
     )
     templates = F.broadcast(_templates(documents.sparkSession).groupBy("family").agg(F.collect_list("template").alias("templates")))  # as many rows as families
-    near = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.col("n_pairs")))
+    near = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.least(F.size(t), F.col("n_pairs"))))
     compared = found.where(F.col("family") != ORDINARY).join(templates, "family").withColumn("similarity", near)
     family = F.when(F.col("similarity") >= least, F.col("family")).otherwise(UNKNOWN)
-    return compared.where("similarity >= 0.25").select("doc_id", "paragraph", family.alias("family"), "probability", "similarity")
+    return compared.select("doc_id", "paragraph", family.alias("family"), "probability", "similarity")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
