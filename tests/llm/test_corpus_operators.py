@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tidemark.llm import byte_repeats, decontamination, language, licenses, line_repeats, near_duplicates, packing, toxicity, vector_search, word_repeats
+from tidemark.llm import byte_bpe, byte_repeats, decontamination, language, licenses, line_repeats, near_duplicates, packing, toxicity, vector_search, word_repeats
 
 DOCUMENTS = "doc_id bigint, text string, lang string, score string"
 
@@ -111,7 +111,7 @@ def test_packing_keeps_every_piece_without_gaps(corpus):
     for _, sequence in rows.groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum().tolist()[:-1]] and sequence["length"].sum() <= 64
     assert rows["sequence_id"].nunique() <= 1 + -(-rows["length"].sum() // 64)
-    vocabulary = {number: token for token, number in packing.read_vocabulary().items()}
+    vocabulary = {number: token for token, number in byte_bpe.read_vocabulary().items()}
     for doc_id, pieces in rows.sort_values("piece").groupby("doc_id"):
         ids = [i for piece in pieces["ids"] for i in piece]
         assert ids[-1] == 0 and b"".join(vocabulary[i] for i in ids[:-1]).decode() == texts[doc_id]

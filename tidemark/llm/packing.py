@@ -10,26 +10,21 @@ its length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.byte_bpe import ByteBpe
 from tidemark.session import prepare, shared_dir
 
 CAPACITY = 2048
-END = "<|endoftext|>"  # its string in a text is one token, the last id
-
-# How byte-level BPE splits a text into words before it merges bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PARTS = 1024  # pieces of one length are ranked in so many parts
 
 
 def fullest(counts: np.ndarray, room: int) -> dict[int, int]:
@@ -101,11 +96,10 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFra
     pieces apart. The rows are read twice, so pass a stored table. Sequences have
     no gaps before their end; an empty input gives an empty result.
     """
-    parts = max(64, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # pieces of one length are ranked in so many parts
-    part = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
+    part = F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int")
     sized = pieces.drop("sequence_id", "offset").withColumn("_part", part)
-    found = sized.groupBy("length", "_part").count().toPandas()  # at most capacity * parts rows
-    counts = np.zeros((capacity + 1, parts), np.int64)
+    found = sized.groupBy("length", "_part").count().toPandas()  # at most capacity * PARTS rows
+    counts = np.zeros((capacity + 1, PARTS), np.int64)
     counts[found["length"].astype(int), found["_part"].astype(int)] = found["count"]
     before = counts.cumsum(axis=1) - counts
     plan = pieces.sparkSession.sparkContext.broadcast((before, plan_packing(counts.sum(axis=1))))
@@ -122,16 +116,7 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFra
     return ranked.mapInArrow(placed, schema)
 
 
-def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """Tokens and ids of a byte-level BPE vocabulary, from a file of base64 tokens and ranks.
-
-    The default is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
-    """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def tokenize(documents: DataFrame, vocabulary: dict[bytes, int], capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def tokenize(documents: DataFrame, bpe: ByteBpe, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most ``capacity`` token ids.
 
     A document is its ids and then id 0, which ends it; a null text is empty. Only
@@ -140,18 +125,15 @@ def tokenize(documents: DataFrame, vocabulary: dict[bytes, int], capacity: int =
     ``ids_crc32`` (checksum of the ids as unsigned little-endian 32-bit numbers),
     and the ``ids`` themselves if asked for.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(bpe)
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared.value
-        bpe = tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={END: len(ranks)})
+        encode = shared.value.encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                text = text.as_py() or ""
-                found = bpe.encode(text, allowed_special="all") if END in text else bpe.encode_to_numpy(text, disallowed_special=())
-                ids = np.append(np.asarray(found, "<u4"), np.uint32(0))
+                ids = np.append(encode(text.as_py() or "").astype("<u4"), np.uint32(0))
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
                     own = ids[start:end].astype("<u4")
@@ -162,10 +144,10 @@ def tokenize(documents: DataFrame, vocabulary: dict[bytes, int], capacity: int =
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def packed_pieces(documents: DataFrame, vocabulary: dict[bytes, int] | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def packed_pieces(documents: DataFrame, bpe: ByteBpe | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenise ``documents`` (unique ``doc_id``, ``text``) and pack the pieces into sequences."""
     shared_dir(documents.sparkSession)
-    pieces = tokenize(documents, vocabulary or read_vocabulary(), capacity, with_ids).checkpoint()
+    pieces = tokenize(documents, bpe or ByteBpe.load(), capacity, with_ids).checkpoint()
     return pack(pieces, ["doc_id", "piece"], capacity)
 
 
