@@ -29,7 +29,7 @@ from tidemark.llm.arrays import lists
 from tidemark.llm.byte_bpe import ByteBpe, tokenizer_file
 from tidemark.session import prepare, run_dir
 
-REMEMBERED = 1 << 20  # windows that a task remembers
+REMEMBERED = 1 << 17  # windows that a task remembers
 SHORT = 64  # tokens in a remembered window, at most
 PAIR = "a * 65536L + b"  # a link's ids as one number
 

@@ -76,25 +76,29 @@ def _found(rows: DataFrame, prepare: Callable[[pa.Table], Similar], search: Call
 def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Table], Similar], limit: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Links ``a`` and ``b`` that connect within each group exactly what similar pairs connect.
 
-    ``members`` has ``group``, ``doc_id`` and ``weight``; rows of up to ``limit`` in
-    weight meet in one task. ``payload`` has what ``prepare`` needs of each ``doc_id``
+    ``members`` has ``group``, ``doc_id`` and, unless all weigh 1, ``weight``; rows of up
+    to ``limit`` in weight meet in one task. ``payload`` has what ``prepare`` needs of each ``doc_id``
     for its comparisons, or of each combination of ``keys``, which both then have. Both
     are read more than once, so pass stored tables.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("_n"), F.ceil(F.sum("weight") / limit).cast("int").alias("_blocks")).where("_n > 1").select("group", "_blocks").checkpoint()
-    sized = members.select("group", "weight", *keys).join(sizes, "group")
+    weight = F.sum("weight") if "weight" in members.columns else F.count("*")
+    sizes = members.groupBy("group").agg(weight.alias("_weight"), F.count("*").alias("_n")).where("_n > 1").select("group", F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks"))
+    sized = members.join(sizes, "group").checkpoint()
     deal = F.explode(F.when(F.col("_blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0))))
     block = F.pmod(F.xxhash64("doc_id", "group", "_deal"), F.col("_blocks"))
     dealt = sized.withColumn("_deal", deal).select(*keys, F.xxhash64("group", "_deal", block).alias("cell"))
     links = _found(dealt.join(payload, list(keys)), prepare, _within).distinct().checkpoint()
-    if sizes.where("_blocks > 1").isEmpty():
+    large = sized.where("_blocks > 1")
+    if large.isEmpty():
         return links
     labels = components(links).withColumnRenamed("node", "doc_id")
-    large = sized.where("_blocks > 1").join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    parts = large.groupBy("group", "component").agg(F.sum("weight").alias("_weight"))
+    large = large.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = large.groupBy("group", "component").agg(weight.alias("_weight"))
     main = parts.groupBy("group").agg(F.max(F.struct("_weight", "component")).alias("_main"), F.sum("_weight").alias("_all"), F.count("*").alias("_parts")).where("_parts > 1")
     main = main.select("group", F.col("_main.component").alias("_main"), F.ceil((F.col("_all") - F.col("_main._weight")) / limit).cast("int").alias("_few"), F.ceil(F.col("_all") / limit).cast("int").alias("_many"))
     open_ = large.join(main, "group").checkpoint()
+    if open_.isEmpty():
+        return links
     few, many = (F.pmod(F.xxhash64("doc_id", "group"), F.col(c)).cast("int") for c in ("_few", "_many"))
 
     def side(rows: DataFrame, apart: bool) -> DataFrame:

@@ -195,11 +195,12 @@ def similar_documents(documents: DataFrame, percent: int = 85, size: int = 4, fr
     first = index.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("node"))
     # one document stands for all with an equal set
     own = index.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    entries = own.select("doc_id", "level", F.explode("keys").alias("group"), F.lit(1).alias("weight"))
+    entries = own.select("doc_id", "level", F.explode("keys").alias("group"))
     candidates = link_groups(entries, own.drop("keys", "sum_a", "sum_b"), _close_bits(percent), CANDIDATES, ["doc_id", "level"])
     clusters = components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     sized = clusters.join(own.groupBy("doc_id").agg(F.max("n_shingles").alias("weight")), "doc_id").checkpoint()
-    groups = components(link_groups(sized, texts, _similar_sets(percent, size), SHINGLES))
+    found = texts.join(sized.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    groups = components(link_groups(sized, found, _similar_sets(percent, size), SHINGLES))
     documents_ = index.groupBy("doc_id", *content).agg(F.count("*")).join(first, content, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     return documents_.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.envelope import CAPTURED_TOPICS
@@ -19,10 +19,19 @@ STAGES = ["bronze", "silver", "silver_checks", "gold"]
 
 
 def bronze_as_messages(bronze: DataFrame) -> DataFrame:
-    """Bronze rows back in message shape, so silver reads the bronze layer rather than the source."""
+    """Bronze rows back in message shape, so silver reads the bronze layer rather than the source.
+
+    Where personal data was erased, the value as received is gone and is put together
+    again from what is left.
+    """
+    def member(name: str, value: str) -> Column:
+        return F.concat(F.lit(f'"{name}":'), F.coalesce(F.col(value).cast("string"), F.lit("null")))
+
+    source = F.to_json(F.struct(F.col("source_lsn").alias("lsn"), F.col("source_file").alias("file"), F.col("source_pos").alias("pos")))
+    left = F.concat(F.lit("{"), member("before", "before"), F.lit(","), member("after", "after"), F.lit(","), member("ts_ms", "event_ts_ms"), F.lit(',"op":"'), F.col("op"), F.lit('","source":'), source, F.lit("}"))
     return bronze.select(
         F.lit(None).cast("binary").alias("key"),
-        F.col("raw_value").cast("binary").alias("value"),
+        F.coalesce("raw_value", F.when(F.col("parse_ok"), left)).cast("binary").alias("value"),
         "topic", "partition", "offset", F.col("message_ts").alias("timestamp"),
     )
 

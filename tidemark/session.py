@@ -9,10 +9,14 @@ a test) is a private folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -45,9 +49,33 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+_OWN_FOLDERS: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
+def delete_own_files(spark: SparkSession, files: DataFrame) -> int:
+    """Delete the files that column ``path`` names and that lie in folders this process made; returns their number.
+
+    Any other file is an error, before a single one is deleted.
+    """
+    own = [re.sub(r"^file:/+", "/", folder) + "/" for folder in _OWN_FOLDERS]
+    path = F.regexp_replace("path", "^file:/+", "/")
+    inside = reduce(or_, (path.startswith(folder) for folder in own), F.lit(False)) & ~path.contains("/../")
+    foreign = files.where(~inside).first()
+    if foreign:
+        raise PermissionError(f"not made by this run: {foreign['path']}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    deleted = 0
+    for row in files.select("path").toLocalIterator():
+        target = hadoop.Path(row["path"])
+        deleted += target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, False)
+    return deleted
 
 
 def ship_with_tasks(module_name: str) -> None:
