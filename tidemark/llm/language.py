@@ -22,7 +22,7 @@ from tidemark.session import prepare
 
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)  # characters in an n-gram
-TRAINING_DOCUMENTS = 20_000  # about as many labelled documents are learned from
+TRAINING_DOCUMENTS = 5_000  # of each language
 UNKNOWN = "und"
 
 
@@ -98,14 +98,15 @@ class LanguageModel:
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows with a null in either are left out.
 
-    About ``most`` rows are drawn at random, so that training costs the same at
-    any size of corpus. Languages count as equally likely beforehand. Without
-    rows to learn from, the model answers ``und`` for every text.
+    Of each language about ``most`` rows are drawn at random, or all if it has fewer,
+    so that training costs the same at any size of corpus and rare languages stay.
+    Languages count as equally likely beforehand. Without rows to learn from, the
+    model answers ``und`` for every text.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    total = labelled.count()
-    if total > most:
-        rows = rows.sample(most / total, seed=11)
+    totals = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if max(totals.values(), default=0) > most:
+        rows = rows.sampleBy("lang", {lang: min(1.0, most / n) for lang, n in totals.items()}, seed=11)
     counted = rows.mapInArrow(_counts, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     table = np.zeros((len(languages), BUCKETS + 1))
