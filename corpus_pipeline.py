@@ -15,18 +15,34 @@ from tidemark.llm import decontamination, language, line_repeats, near_duplicate
 from tidemark.session import prepare, run_dir
 
 
+def _packed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, so that no name clashes with what a stage adds."""
+    others = [F.col(c) for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(F.lit(0).alias("_packed"), *others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language the model, learned from their labels, can tell; texts without letters go."""
-    found = language.identify(documents, language.train(documents))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(documents.columns)
+    """Documents whose language the model, learned from their labels, can tell; texts without letters go.
+
+    If no document has a label, there is nothing to tell apart, and all with a letter stay.
+    """
+    model = language.train(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_packed(documents), model)
+    return _unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)), documents.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Documents without runs of lines that earlier ones have; those left without any text go."""
-    cleaned = line_repeats.remove_repeated_lines(documents).where(F.col("text").rlike(r"\S"))
+    cleaned = _unpacked(line_repeats.remove_repeated_lines(_packed(documents)).where(F.col("text").rlike(r"\S")), documents.columns)
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cleaned.select(documents.columns)
+    return cleaned
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
