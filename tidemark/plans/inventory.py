@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,14 @@ STOCK_IMAGE = {"product_id": "bigint", "warehouse": "string", "qty": "int", "upd
 BINLOG_ORDER = ["source_file", "source_pos"]
 
 
-def current_lines(messages: DataFrame) -> DataFrame:
-    """Current order lines: each (order_id, line_no)'s last change by lsn, unless a delete."""
+def current_lines(messages: DataFrame, until: Column | None = None) -> DataFrame:
+    """Current order lines: each (order_id, line_no)'s last change by lsn, unless a delete.
+
+    With ``until``, only changes up to that lsn count.
+    """
     ch = valid_changes(messages, CAPTURED_TOPICS["order_lines"], LINE_IMAGE)
+    if until is not None:
+        ch = ch.where(F.col("lsn") <= until)
     cur = apply_changes(ch, ["order_id", "line_no"], ["lsn"], ["op", "product_id", "qty", "unit_price"])
     return cur.select("order_id", "line_no", "product_id", "qty", "unit_price", "lsn")
 

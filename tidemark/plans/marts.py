@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.envelope import CAPTURED_TOPICS, valid_changes
 from tidemark.plans.customers import customer_history
-from tidemark.plans.inventory import BINLOG_ORDER, STOCK_IMAGE, current_stock
+from tidemark.plans.inventory import BINLOG_ORDER, STOCK_IMAGE, current_lines, current_stock
 from tidemark.plans.orders import live_orders
 from tidemark.plans.partners import current_records
 from tidemark.session import prepare, run_dir, shared_dir
@@ -119,3 +121,67 @@ def stock_levels_snapshot_reconcile(spark: SparkSession, source_dir: str) -> Dat
     """Where the change stream and the stock table disagree."""
     prepare(spark)
     return reconcile_stock(current_stock(read_messages(spark, source_dir)), read_table(spark, source_dir, "stock_levels"))
+
+
+# A sketch is exact for up to 2**13 customers; beyond that its standard error is about 1 %.
+SKETCH_SIZE = 13
+
+
+def daily_customer_sketches(silver: DataFrame) -> DataFrame:
+    """One mergeable summary of the ordering customers per ``ds`` and ``country``: column ``customers``."""
+    return silver.where("ds is not null").groupBy("ds", "country").agg(F.theta_sketch_agg("customer_id", SKETCH_SIZE).alias("customers"))
+
+
+def customers_between(sketches: DataFrame, first: date, last: date, by: list[str] | None = None) -> DataFrame:
+    """Distinct customers of a date range, both days included, from daily summaries; over all countries unless ``by`` names columns."""
+    chosen = sketches.where(F.col("ds").between(F.lit(first), F.lit(last)))
+    return chosen.groupBy(*(by or [])).agg(F.coalesce(F.theta_sketch_estimate(F.theta_union_agg("customers", SKETCH_SIZE)), F.lit(0)).alias("customers"))
+
+
+def active_customers(sketches: DataFrame, ranges: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Distinct customers of the last 1, 7 and 28 days for each stored day and country.
+
+    Every summary counts for the days on which it lies in the longest range, and is
+    merged there with the others.
+    """
+    reached = sketches.select("country", "customers", F.posexplode(F.sequence(F.col("ds"), F.date_add("ds", max(ranges) - 1))).alias("_age", "ds"))
+    merged = reached.groupBy("ds", "country").agg(F.min("_age").alias("_age"), *(
+        F.theta_sketch_estimate(F.theta_union_agg(F.when(F.col("_age") < days, F.col("customers")), SKETCH_SIZE)).alias(f"customers_{days}d") for days in ranges
+    ))
+    return merged.where("_age = 0").drop("_age")
+
+
+def gold_active_customers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the daily summaries and count active customers from them."""
+    prepare(spark)
+    path = f"{warehouse or run_dir(spark, 'active_customers')}/gold/customer_sketches"
+    daily_customer_sketches(live_orders(read_messages(spark, source_dir))).write.mode("overwrite").parquet(path)
+    return active_customers(spark.read.parquet(path))
+
+
+def common_position(messages: DataFrame) -> int | None:
+    """The greatest lsn that both the orders and the order lines topic have reached; null if one has no change."""
+    reached = [valid_changes(messages, CAPTURED_TOPICS[t], {"order_id": "string"}).agg(F.max("lsn").alias("lsn")) for t in ("orders", "order_lines")]
+    both = reached[0].union(reached[1]).agg(F.min("lsn").alias("lsn"), F.count("lsn").alias("n")).first()
+    return both["lsn"] if both["n"] == 2 else None
+
+
+def orders_with_lines(messages: DataFrame, position: int | None) -> DataFrame:
+    """Orders and their lines as of one source position: every current line, and every live order without lines.
+
+    Both topics are cut at the same lsn of their common log, so a line can't lack its
+    order only because the other topic is behind.
+    """
+    until = F.lit(position).cast("bigint")
+    lines = current_lines(messages, until).select("order_id", "line_no", "product_id", "qty", "unit_price", F.lit(True).alias("_line"))
+    orders = live_orders(messages, until=until).select(F.col("order_id").alias("_order"), "customer_id", "currency", "total")
+    return lines.join(orders, F.col("order_id") == F.col("_order"), "full_outer").select(
+        F.when(F.col("_line"), F.col("order_id")).otherwise(F.col("_order")).alias("order_id"), "line_no", "product_id", "qty", "unit_price",
+        "customer_id", "currency", "total", F.col("_order").isNotNull().alias("order_live"), until.alias("position"),
+    )
+
+
+def orders_lines_at_position(spark: SparkSession, source_dir: str, position: int | None = None) -> DataFrame:
+    """Orders and lines as of ``position``; by default the last one that both topics have reached."""
+    messages = read_messages(prepare(spark), source_dir)
+    return orders_with_lines(messages, common_position(messages) if position is None else position)

@@ -20,7 +20,7 @@ from tidemark.operators.envelope import (
     with_document,
 )
 from tidemark.session import prepare, run_dir
-from tidemark.sources.tables import read_messages
+from tidemark.sources.tables import from_stored, read_messages, to_stored
 
 ORDERS_TOPIC = CAPTURED_TOPICS["orders"]
 
@@ -130,14 +130,17 @@ def to_silver(rows: DataFrame) -> DataFrame:
     )
 
 
-def live_orders(messages: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+def live_orders(messages: DataFrame, topic: str = ORDERS_TOPIC, until: Column | None = None) -> DataFrame:
     """Silver orders: one row per live order id, from its greatest-lsn change.
 
     An order is live when that change is not a delete, so an update that
     arrives after its delete with a lower lsn does not revive it, while a
     re-insert with a higher lsn does. Values are kept as sent (not cleaned).
+    With ``until``, only changes up to that lsn count, whenever they arrived.
     """
     changes = order_changes(messages, topic).where(F.col("order_id").isNotNull())
+    if until is not None:
+        changes = changes.where(F.col("lsn") <= until)
     current = apply_changes(changes, ["order_id"], ["lsn"], LATEST_PAYLOAD)
     return to_silver(current)
 
@@ -176,6 +179,16 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_SCHEMA.names)
 
 
+def gold_to_stored(gold: DataFrame) -> DataFrame:
+    """Gold rows as they are stored, with empty countries apart from null ones."""
+    return gold.select(*(to_stored(c) if c == "country" else c for c in gold.columns))
+
+
+def gold_from_stored(stored: DataFrame) -> DataFrame:
+    """Gold rows as they were before they were stored."""
+    return stored.select(*(from_stored(c) if c == "country" else c for c in GOLD_COLUMNS))
+
+
 def write_gold(gold: DataFrame, path: str) -> None:
     """Replace the gold table at ``path``, partitioned by ``ds`` and ``country``.
 
@@ -186,7 +199,7 @@ def write_gold(gold: DataFrame, path: str) -> None:
     """
     parts = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        gold.repartition(parts, "ds", "country")
+        gold_to_stored(gold).repartition(parts, "ds", "country")
         .write.mode("overwrite")
         .partitionBy("ds", "country")
         .parquet(path)
@@ -194,7 +207,7 @@ def write_gold(gold: DataFrame, path: str) -> None:
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
+    return gold_from_stored(spark.read.schema(GOLD_SCHEMA).parquet(path))
 
 
 # ---------------------------------------------------------------- jobs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from importlib import resources
 
 import pandas as pd
@@ -12,9 +14,9 @@ from tidemark.functions.timeparse import parse_iso_timestamp
 from tidemark.operators.changes import apply_changes
 from tidemark.operators.contracts import Contract, load_contract
 from tidemark.operators.envelope import amount, valid_changes
-from tidemark.plans.orders import ORDERS_TOPIC
+from tidemark.plans.orders import GOLD_SCHEMA, ORDERS_TOPIC, write_gold
 from tidemark.session import prepare, run_dir
-from tidemark.sources.tables import read_messages
+from tidemark.sources.tables import EMPTY_TEXT, read_messages, register_table
 
 
 def published(messages: DataFrame, contract: Contract, topic: str = ORDERS_TOPIC) -> DataFrame:
@@ -59,3 +61,23 @@ def contract_publish_orders(spark: SparkSession, source_dir: str, contract_path:
     published(messages, contract).write.mode("overwrite").parquet(f"{root}/silver/published_orders")
     service_levels(messages, contract).write.mode("overwrite").parquet(f"{root}/reports/published_orders_service_levels")
     return spark.read.parquet(f"{root}/silver/published_orders")
+
+
+def publish_gold(spark: SparkSession, gold: DataFrame, name: str, root: str, check: Callable[[DataFrame], None] | None = None) -> str:
+    """Publish a whole build of gold under ``name``, so that readers see all of it or what was there before.
+
+    The build is written as a table of its own, in a new folder under ``root``. Then
+    one catalog entry, the view that readers use, moves on to it; all partitions become
+    visible together, and none of an earlier build is left. ``check`` gets the written
+    table first, and whatever it raises leaves the published one alone. Returns the new
+    table's name. Earlier builds stay, for readers that still use them.
+    """
+    build = f"{name}_{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{build}"
+    write_gold(gold, path)
+    register_table(spark, build, path, GOLD_SCHEMA, ["ds", "country"])
+    if check:
+        check(spark.table(build))
+    columns = ", ".join(f"if(country = '{EMPTY_TEXT}', '', country) AS country" if c == "country" else c for c in GOLD_SCHEMA.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {build}")
+    return build

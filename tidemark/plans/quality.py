@@ -16,7 +16,7 @@ from tidemark.operators.contracts import (
     quality_report,
     whole_text,
 )
-from tidemark.operators.envelope import amount, image_documents, is_json_string
+from tidemark.operators.envelope import amount, image_documents, is_json_string, parse_envelope
 from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, write_gold
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
@@ -198,3 +198,43 @@ def orders_contract_quarantine(spark: SparkSession, source_dir: str, warehouse:
     split.where("accepted").write.mode("overwrite").parquet(f"{root}/staging/orders_accepted")
     split.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{root}/quarantine/orders_contract")
     return split
+
+
+# The stored contract's types as JSON types.
+JSON_TYPES = {"string": "string", "timestamp": "string", "boolean": "boolean"}
+
+
+def declared_fields(contract: Contract) -> list[tuple[str, str, bool]]:
+    """Name, JSON type and whether it is required, for each column of a contract."""
+    return [(c["name"], JSON_TYPES.get(c["type"], "number"), bool(c.get("required"))) for c in contract.columns]
+
+
+def derive_contract(messages: DataFrame, declared: list[tuple[str, str, bool]], topic: str = ORDERS_TOPIC) -> DataFrame:
+    """What the row images of each day really hold, field by field, against the ``declared`` fields.
+
+    Every image after a change counts once. ``types`` are the JSON types of a field's
+    values, ``missing`` counts images where it is absent or null, and ``breaking`` marks
+    declared fields that are required and missing, or that hold another type.
+    """
+    changes = parse_envelope(messages.where(F.col("topic") == topic)).where(F.col("op").isin("c", "r", "u") & F.col("after").isNotNull())
+    sql_type = F.schema_of_variant(F.col("_member.value"))
+    kind = F.when(F.col("_member.value").isNull() | (sql_type == "VOID"), F.lit(None)).otherwise(
+        F.coalesce(*(F.when(sql_type.startswith(name), F.lit(name.lower())) for name in ("STRING", "BOOLEAN", "ARRAY", "OBJECT")), F.lit("number"))
+    )
+    members = F.map_entries(F.from_json("after", "map<string, variant>"))
+    read = changes.select(F.to_date(F.timestamp_millis("commit_ts_ms")).alias("ds"), F.col("source_lsn").alias("lsn"), members.alias("members"))
+    typed = read.select("ds", "lsn", F.explode_outer("members").alias("_member")).select("ds", "lsn", F.col("_member.key").alias("field"), kind.alias("type")).distinct()
+    images = typed.groupBy("ds").agg(F.count_distinct("lsn").alias("images"))
+    found = typed.where("field is not null").groupBy("ds", "field").agg(F.sort_array(F.collect_set("type")).alias("types"), F.count_distinct(F.when(F.col("type").isNotNull(), F.col("lsn"))).alias("filled"))
+    contract = F.array(*(F.struct(F.lit(n).alias("field"), F.lit(t).alias("_type"), F.lit(r).alias("_required")) for n, t, r in declared))
+    expected = images.select("ds", F.inline(contract))
+    rows = found.join(expected, ["ds", "field"], "full_outer").join(images, "ds").withColumns({
+        "types": F.coalesce("types", F.array().cast("array<string>")), "missing": F.col("images") - F.coalesce("filled", F.lit(0)), "declared": F.col("_type").isNotNull(),
+    })
+    other = F.size(F.array_except("types", F.array("_type"))) > 0
+    return rows.select("ds", "field", "types", "images", "missing", "declared", (F.col("declared") & ((F.col("_required") & (F.col("missing") > 0)) | other)).alias("breaking"))
+
+
+def contract_derive(spark: SparkSession, source_dir: str, contract_path: str | None = None) -> DataFrame:
+    """Fields, types and nulls of order images day by day, and what breaks the stored contract."""
+    return derive_contract(read_messages(prepare(spark), source_dir), declared_fields(load_contract(contract_path)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,20 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.repartition(int(partitions)) if partitions else messages
 
 
+# Folder names can't hold an empty text, which Spark would store, and read again, as null.
+EMPTY_TEXT = "__EMPTY_TEXT__"
+
+
+def to_stored(column: str) -> Column:
+    """A text as the value of a partition column: empty text has a reserved value, so that it differs from null."""
+    return F.when(F.col(column) == "", F.lit(EMPTY_TEXT)).otherwise(F.col(column)).alias(column)
+
+
+def from_stored(column: str) -> Column:
+    """The text that ``to_stored`` was given."""
+    return F.when(F.col(column) == EMPTY_TEXT, F.lit("")).otherwise(F.col(column)).alias(column)
+
+
 # ------------------------------------------------------------------ catalog tables
 
 def register_table(
