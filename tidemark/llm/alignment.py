@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +28,20 @@ from tidemark.llm.arrays import lists
 from tidemark.llm.byte_bpe import ByteBpe, tokenizer_file
 from tidemark.session import prepare, run_dir
 
-REMEMBERED = 1 << 17  # windows that a task remembers
+REMEMBERED = 1 << 18  # windows that a task remembers
 SHORT = 64  # tokens in a remembered window, at most
 PAIR = "a * 65536L + b"  # a link's ids as one number
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<int>"
 
 
-def groups(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
+def groups(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, tuple[int, ...]]:
     """The groups of two token sequences with equal bytes, written as text, and the links as numbers.
 
     ``a1,a2|b1;a3|b2,b3`` are two groups. Sizes are the bytes of each token id.
     """
+    if len(a) == len(b) == 1:
+        return f"{a[0]}|{b[0]}", (a[0] * 65536 + b[0],)
     texts, links = [], []
     i = j = 0
     while i < len(a):
@@ -55,8 +56,10 @@ def groups(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) ->
                 ahead -= size_b[b[j]]
         links.append(a[i] * 65536 + b[j])
         i, j = i + 1, j + 1
-        texts.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-    return ";".join(texts), links
+        left = a[first_i] if i == first_i + 1 else ",".join(map(str, a[first_i:i]))
+        right = b[first_j] if j == first_j + 1 else ",".join(map(str, b[first_j:j]))
+        texts.append(f"{left}|{right}")
+    return ";".join(texts), tuple(links)
 
 
 @dataclass
@@ -65,7 +68,7 @@ class Aligner:
 
     bpe: ByteBpe
     model: bytes
-    known: dict[tuple[bytes, bytes], tuple[str, list[int]]] = field(default_factory=dict, repr=False)
+    known: dict[tuple[bytes, bytes], tuple[str, tuple[int, ...]]] = field(default_factory=dict, repr=False)
     _pieces: sentencepiece.SentencePieceProcessor | None = field(default=None, repr=False)
 
     @classmethod
@@ -86,25 +89,26 @@ class Aligner:
             return 0, 0, "", []
         if self._pieces is None:
             self._load()
-        a, b = self.bpe.encode(" " + text), np.array(self._pieces.encode(text), np.uint32)
-        whole = b" " + text.encode()
-        if any(b"".join(map(table.__getitem__, ids.tolist())) != whole for table, ids in ((self._bytes_a, a), (self._bytes_b, b))):
+        a, list_b = self.bpe.encode(" " + text), self._pieces.encode(text)
+        list_a, b, whole = a.tolist(), np.array(list_b, np.uint32), b" " + text.encode()
+        if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in ((self._bytes_a, list_a), (self._bytes_b, list_b))):
             return 0, 0, "", []
         begins = [np.cumsum(lengths[ids]) - lengths[ids] for lengths, ids in zip(self._lengths, (a, b), strict=True)]
         anchors = np.intersect1d(*(begin[spaced[ids]] for begin, spaced, ids in zip(begins, self._spaced, (a, b), strict=True)), assume_unique=True)
         cuts_a, cuts_b = ([*np.searchsorted(begin, anchors).tolist(), len(begin)] for begin in begins)
-        data_a, data_b, found = a.tobytes(), b.tobytes(), []
+        data_a, data_b, texts, links, known = a.tobytes(), b.tobytes(), [], [], self.known
         for first_a, last_a, first_b, last_b in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
             key = data_a[4 * first_a : 4 * last_a], data_b[4 * first_b : 4 * last_b]
-            window = self.known.get(key)
+            window = known.get(key)
             if window is None:
-                window = groups(a[first_a:last_a].tolist(), b[first_b:last_b].tolist(), *self._sizes)
+                window = groups(list_a[first_a:last_a], list_b[first_b:last_b], *self._sizes)
                 if last_a - first_a <= SHORT:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[key] = window
-            found.append(window)
-        return len(a), len(b), ";".join([text for text, _ in found]), list(chain.from_iterable([links for _, links in found]))
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[key] = window
+            texts.append(window[0])
+            links += window[1]
+        return len(a), len(b), ";".join(texts), links
 
 
 def align_texts(documents: DataFrame, aligner: Aligner, with_groups: bool = False) -> DataFrame:
