@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import whole_groups
 from tidemark.operators.components import components
+from tidemark.session import run_dir
 
 # Tells for rows ``a[i]`` and ``b[i]`` of a table whether they are similar.
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a table in the shared folder; it takes less room than a checkpoint."""
+    path = run_dir(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _cells(table: pa.Table) -> list[tuple[int, int]]:
     cells = table.column("cell").to_numpy()
     starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
@@ -83,7 +91,7 @@ def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Ta
     """
     weight = F.sum("weight") if "weight" in members.columns else F.count("*")
     sizes = members.groupBy("group").agg(weight.alias("_weight"), F.count("*").alias("_n")).where("_n > 1").select("group", F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks"))
-    sized = members.join(sizes, "group").checkpoint()
+    sized = stored(members.join(sizes, "group"))
     deal = F.explode(F.when(F.col("_blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0))))
     block = F.pmod(F.xxhash64("doc_id", "group", "_deal"), F.col("_blocks"))
     dealt = sized.withColumn("_deal", deal).select(*keys, F.xxhash64("group", "_deal", block).alias("cell"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import lists, mix, text_slices
-from tidemark.llm.linking import Similar, link_groups
+from tidemark.llm.linking import Similar, link_groups, stored
 from tidemark.llm.near_duplicates import shingle_sets
 from tidemark.operators.components import components
 from tidemark.session import prepare, shared_dir
@@ -192,14 +192,13 @@ def similar_documents(documents: DataFrame, percent: int = 85, size: int = 4, fr
     texts = documents.select("doc_id", "text")
     index = _indexed(texts, size, percent, frequent_ngrams(texts, size, frequent)).checkpoint()
     content = ["n_shingles", "sum_a", "sum_b"]
-    first = index.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("node"))
-    # one document stands for all with an equal set
-    own = index.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    entries = own.select("doc_id", "level", F.explode("keys").alias("group"))
-    candidates = link_groups(entries, own.drop("keys", "sum_a", "sum_b"), _close_bits(percent), CANDIDATES, ["doc_id", "level"])
+    entries = index.select("doc_id", "level", F.explode("keys").alias("group"))
+    candidates = link_groups(entries, index.select("doc_id", "level", "n_shingles", "bits"), _close_bits(percent), CANDIDATES, ["doc_id", "level"])
     clusters = components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    sized = clusters.join(own.groupBy("doc_id").agg(F.max("n_shingles").alias("weight")), "doc_id").checkpoint()
-    found = texts.join(sized.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    # from here on, one document stands for all with an equal set
+    first = index.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("node"))
+    sized = clusters.join(first.select(F.col("node").alias("doc_id"), F.col("n_shingles").alias("weight")), "doc_id").checkpoint()
+    found = stored(texts.join(sized.select("doc_id"), "doc_id", "left_semi"))
     groups = components(link_groups(sized, found, _similar_sets(percent, size), SHINGLES))
     documents_ = index.groupBy("doc_id", *content).agg(F.count("*")).join(first, content, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     return documents_.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
