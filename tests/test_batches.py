@@ -3,6 +3,7 @@ import datetime as dt
 from helpers import as_multiset, envelope, message, messages
 from pyspark.sql import functions as F
 
+from tidemark.sources import tables
 from tidemark.sources.tables import register_table, rows_for_keys
 from tidemark.streaming.monitoring import ALERT_SCHEMA, HISTORY_SCHEMA, LAST_SCHEMA, alert_batch, negative_alerts, stock_changes
 from tidemark.streaming.orders import create_table
@@ -10,7 +11,8 @@ from tidemark.streaming.orders import create_table
 S = "cdc.inventory.stock_levels"
 
 
-def test_rows_for_keys_reads_only_their_partitions(spark, scratch):
+def test_rows_for_keys_reads_only_their_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "LOOKUP_KEYS", 1)  # more keys than are looked up one by one
     df = spark.range(40).select(F.concat(F.lit("o-"), F.col("id").cast("string")).alias("order_id"),
                                 F.expr("date_add(DATE'2026-01-01', CAST(id % 8 AS INT))").alias("ds"))
     df.write.partitionBy("ds").parquet(f"{scratch}/orders")

@@ -7,9 +7,10 @@ from helpers import envelope, message, messages, order, rows_of
 
 from tidemark.plans import marts, orders, publishing, quality
 from tidemark.plans.inventory import current_lines, orphan_lines
-from tidemark.plans.maintenance import apply_late_changes, build_gold_table, build_silver_table
+from tidemark.plans.maintenance import build_gold_table
 from tidemark.plans.partners import land, read_landing
 from tidemark.sources.tables import read_messages
+from tidemark.streaming.orders import build_order_state, merge_orders, refresh_gold, silver_view
 
 TOPIC, LINES = "cdc.public.orders", "cdc.public.order_lines"
 MEASURES = ["ds", "country", "currency", "orders", "gmv", "unique_customers"]
@@ -24,9 +25,9 @@ def test_empty_and_null_countries_stay_apart(spark, scratch):
     gold = orders.daily_aggregate(orders.live_orders(messages(spark, early)))
     orders.write_gold(gold, f"{scratch}/written")
     assert rows_of(orders.read_gold(spark, f"{scratch}/written"), *MEASURES) == rows_of(gold, *MEASURES)
-    silver = build_silver_table(spark, messages(spark, early), scratch, "silver.t_empty")
-    stored = build_gold_table(spark, spark.table(silver), scratch, "gold.t_empty")
-    apply_late_changes(spark, messages(spark, early + late), messages(spark, late), silver, stored)
+    state = build_order_state(spark, messages(spark, early), "silver.t_empty", f"{scratch}/state")
+    stored = build_gold_table(spark, silver_view(spark, state), scratch, "gold.t_empty")
+    refresh_gold(spark, state, stored, merge_orders(spark, messages(spark, late), state))
     whole = orders.daily_aggregate(orders.live_orders(messages(spark, early + late)))
     assert rows_of(orders.gold_from_stored(spark.table(stored)), *MEASURES) == rows_of(whole, *MEASURES)
 

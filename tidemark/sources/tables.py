@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ def from_stored(column: str) -> Column:
     return F.when(F.col(column) == EMPTY_TEXT, F.lit("")).otherwise(F.col(column)).alias(column)
 
 
+def bloom_filters(column: str) -> dict[str, str]:
+    """Writer options for Bloom filters on ``column``, as large as each file's values need."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", f"parquet.bloom.filter.adaptive.enabled#{column}": "true"}
+
+
 # ------------------------------------------------------------------ catalog tables
 
 def register_table(
@@ -53,19 +60,22 @@ def register_table(
     schema: T.StructType,
     partition_cols: list[str],
     recover: bool = True,
+    lookup: str | None = None,
 ) -> str:
     """Register the Parquet folder ``path`` as the external table ``name``.
 
     The database is created when missing; an existing entry of the same name
     is replaced (only catalog metadata; no data file is touched). With
-    ``recover`` the partitions found in storage are added to the catalog.
+    ``recover`` the partitions found in storage are added to the catalog. Files
+    written into the table get Bloom filters on the column ``lookup``.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+    options = ", ".join(f"'{k}' = '{v}'" for k, v in bloom_filters(lookup).items()) if lookup else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{f' OPTIONS ({options})' if options else ''}{parts} LOCATION '{path}'")
     if recover and partition_cols:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     return name
@@ -129,15 +139,32 @@ def prune(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
+LOOKUP_KEYS = 1000  # keys that are looked up one by one, at most
+
+
+def any_of(column: str, values: list) -> Column:
+    """``column`` in ``values``, in portions that Spark hands to Parquet value by value.
+
+    Of a longer list, only the smallest and the greatest value would reach the files,
+    and their Bloom filters would not be asked.
+    """
+    return reduce(or_, (F.col(column).isin(values[k : k + 10]) for k in range(0, len(values), 10)), F.lit(False))
+
+
 def rows_for_keys(table: DataFrame, keys: DataFrame, key_cols: list[str], partition_col: str) -> DataFrame:
-    """Rows of ``table`` whose keys appear in ``keys``, reading full rows from their partitions only.
+    """Rows of ``table`` whose keys appear in ``keys``, reading no more files than needed.
+
+    Up to ``LOOKUP_KEYS`` values of a single key column become a filter on the scan,
+    so that dictionaries and Bloom filters exclude files that cannot hold them.
 
-    The first pass reads just the key columns (and the partition column,
-    which costs nothing) to learn which partitions hold those keys; the
-    second reads whole rows from those partitions alone. A batch of changes
-    to recent orders therefore reads one narrow column of the table plus a
-    few day partitions, not every column of every partition.
+    More keys take two passes. The first reads just the key columns (and the partition
+    column, which costs nothing) to learn which partitions hold those keys; the second
+    reads whole rows from those partitions alone.
     """
+    if len(key_cols) == 1:
+        few = [r[0] for r in keys.select(*key_cols).distinct().limit(LOOKUP_KEYS + 1).collect()]
+        if len(few) <= LOOKUP_KEYS:
+            return table.where(any_of(key_cols[0], [k for k in few if k is not None]))
     located = table.select(*key_cols, partition_col).join(keys, key_cols, "left_semi")
     return prune(table, partition_col, partition_values(located, partition_col)).join(keys, key_cols, "left_semi")
 
