@@ -3,9 +3,10 @@
 A group whose rows fit into one task is compared there. The rows of a larger one are
 dealt twice, at random, into blocks, and compared within those. Where most rows are
 similar, as in copies of one text, this connects nearly all of them, at a cost that
-grows with the group and not with its square. Only rows that are still apart from a
-group's largest component are then compared with all others of it, so that no link
-between components is missed.
+grows with the group and not with its square. The group's first row joins every block
+of the first deal: if all rows of each block turn out connected, so is the group, and
+nothing is left to do. In other groups, the rows that are still apart from the largest
+component are then compared with all others, so that no link between components is missed.
 """
 
 from __future__ import annotations
@@ -71,14 +72,21 @@ def _across(table: pa.Table, similar: Similar) -> Iterator[tuple[int, int]]:
 
 
 def _found(rows: DataFrame, prepare: Callable[[pa.Table], Similar], search: Callable[[pa.Table, Similar], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Links ``a`` and ``b`` found in each cell, and cells with odd numbers whose rows they do not all connect, as ``apart``."""
+
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
             ids = table.column("doc_id").to_numpy()
             pairs = np.array(list(search(table, prepare(table))), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
+            first, last = np.array(_cells(table)).T
+            cell = table.column("cell").to_numpy()[first]
+            connected = np.bincount(np.searchsorted(first, pairs[:, 0], "right") - 1, minlength=len(first)) == last - first - 1
+            apart = cell[~connected & (cell % 2 == 1)]
+            none = np.full(len(apart), None)
+            yield pa.RecordBatch.from_arrays([pa.array([*ids[pairs[:, 0]], *none], pa.int64()), pa.array([*ids[pairs[:, 1]], *none], pa.int64()), pa.array([*np.full(len(pairs), None), *apart], pa.int64())], names=["a", "b", "apart"])
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(links, "a bigint, b bigint")
+    return rows.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(links, "a bigint, b bigint, apart bigint")
 
 
 def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Table], Similar], limit: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -86,19 +94,27 @@ def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Ta
 
     ``members`` has ``group``, ``doc_id`` and, unless all weigh 1, ``weight``; rows of up
     to ``limit`` in weight meet in one task. ``payload`` has what ``prepare`` needs of each ``doc_id``
-    for its comparisons, or of each combination of ``keys``, which both then have. Both
-    are read more than once, so pass stored tables.
+    for its comparisons, or of each combination of ``keys``, which both then have; keys
+    other than ``doc_id`` are the same throughout a group. Both are read more than once,
+    so pass stored tables.
     """
     weight = F.sum("weight") if "weight" in members.columns else F.count("*")
     sizes = members.groupBy("group").agg(weight.alias("_weight"), F.count("*").alias("_n")).where("_n > 1").select("group", F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks"))
     sized = stored(members.join(sizes, "group"))
     deal = F.explode(F.when(F.col("_blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0))))
-    block = F.pmod(F.xxhash64("doc_id", "group", "_deal"), F.col("_blocks"))
-    dealt = sized.withColumn("_deal", deal).select(*keys, F.xxhash64("group", "_deal", block).alias("cell"))
-    links = _found(dealt.join(payload, list(keys)), prepare, _within).distinct().checkpoint()
+    own = F.pmod(F.xxhash64("doc_id", "group", "_deal"), F.col("_blocks")).cast("int")
+    cell = F.shiftleft(F.xxhash64("group", "_deal", "_block"), 1) + (F.col("_deal") == 1).cast("int")
+    dealt = sized.withColumn("_deal", deal).withColumn("_block", own).select(*keys, cell.alias("cell"))
     large = sized.where("_blocks > 1")
-    if large.isEmpty():
+    firsts = large.groupBy("group", "_blocks").agg(*(F.min(key).alias(key) for key in keys)).withColumn("_deal", F.lit(1))
+    guests = firsts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select("group", *keys, cell.alias("cell"), (F.col("_block") == own).alias("_home")).checkpoint()
+    met = dealt.union(guests.where("not _home").select(*keys, "cell"))
+    found = _found(met.join(payload, list(keys)), prepare, _within).distinct().checkpoint()
+    links = found.where("a is not null").select("a", "b")
+    unsettled = guests.join(found.select(F.col("apart").alias("cell")), "cell", "left_semi").select("group").distinct().checkpoint()
+    if unsettled.isEmpty():
         return links
+    large = large.join(unsettled, "group", "left_semi")
     labels = components(links).withColumnRenamed("node", "doc_id")
     large = large.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     parts = large.groupBy("group", "component").agg(weight.alias("_weight"))
@@ -116,4 +132,5 @@ def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Ta
         return met.select(*keys, "component", F.lit(apart).alias("apart"), F.xxhash64("group", first, second).alias("cell"))
 
     pairs = side(open_.where("component != _main"), True).union(side(open_, False))
-    return links.union(_found(pairs.join(payload, list(keys)), prepare, _across)).distinct()
+    more = _found(pairs.join(payload, list(keys)), prepare, _across).where("a is not null")
+    return links.union(more.select("a", "b")).distinct()
