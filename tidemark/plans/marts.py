@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.envelope import CAPTURED_TOPICS, valid_changes
 from tidemark.plans.customers import customer_history
 from tidemark.plans.inventory import BINLOG_ORDER, STOCK_IMAGE, current_lines, current_stock
-from tidemark.plans.orders import live_orders
+from tidemark.plans.orders import live_orders, order_changes
 from tidemark.plans.partners import current_records
 from tidemark.session import prepare, run_dir, shared_dir
 from tidemark.sources.tables import read_messages, read_table
@@ -185,3 +185,32 @@ def orders_lines_at_position(spark: SparkSession, source_dir: str, position: int
     """Orders and lines as of ``position``; by default the last one that both topics have reached."""
     messages = read_messages(prepare(spark), source_dir)
     return orders_with_lines(messages, common_position(messages) if position is None else position)
+
+
+def restatements(messages: DataFrame) -> DataFrame:
+    """How the order figures of each day and currency changed from one arrival date to the next.
+
+    The state of an order on a date is its change with the greatest lsn among those that
+    arrived by then. Each new state takes the old one out of its group and adds itself, so
+    that only orders with arrivals cost anything, and figures are running sums of changes.
+    """
+    version = F.struct("lsn", "op", F.to_date("placed_at").alias("ds"), "currency", F.coalesce("total", F.lit(0)).cast("decimal(18,2)").alias("total"))
+    changes = order_changes(messages).where("order_id is not null and timestamp is not null")
+    daily = changes.groupBy("order_id", F.to_date("timestamp").alias("known_on")).agg(F.max(version).alias("version"))
+    by_order = Window.partitionBy("order_id").orderBy("known_on")
+    states = daily.withColumn("new", F.max("version").over(by_order.rowsBetween(Window.unboundedPreceding, 0))).withColumn("old", F.lag("new").over(by_order))
+    moves = states.where(~F.col("new").eqNullSafe(F.col("old"))).select("known_on", F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("state")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("state")))).alias("move"))
+    live = moves.where("move.state.op != 'd'").select("known_on", "move.sign", "move.state.*")
+    changed = live.groupBy("ds", "currency", "known_on").agg(F.sum("sign").alias("orders_change"), F.sum(F.col("sign") * F.col("total")).cast("decimal(18,2)").alias("gmv_change"))
+    by_group = Window.partitionBy("ds", "currency").orderBy("known_on")
+    return changed.where("orders_change != 0 or gmv_change != 0").select(
+        "ds", "currency", "known_on",
+        F.sum("orders_change").over(by_group).alias("orders"),
+        F.sum("gmv_change").over(by_group).cast("decimal(18,2)").alias("gmv"),
+        "orders_change", "gmv_change",
+    )
+
+
+def gold_orders_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each day's published order figures changed as late, corrected and deleted orders arrived."""
+    return restatements(read_messages(prepare(spark), source_dir))

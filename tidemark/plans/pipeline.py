@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.envelope import CAPTURED_TOPICS
 from tidemark.operators.quality import suite_passed
 from tidemark.plans.bronze import bronze_rows, captured, resolve_tables
-from tidemark.plans.orders import daily_aggregate, live_orders, write_gold, write_silver
+from tidemark.plans.orders import daily_aggregate, live_orders, unparseable, write_gold, write_silver
 from tidemark.plans.quality import silver_suite
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
@@ -46,7 +46,8 @@ def run_medallion(
     """Run the layers in order and report one row per stage: ``stage, status, rows``.
 
     Silver, its checks and gold run only when ``orders`` is selected. Gold is
-    ``blocked`` when any silver rule fails. With ``dry_run`` every stage
+    ``blocked`` when any silver rule fails. Order messages that silver can't use go
+    to ``quarantine/orders``. With ``dry_run`` every stage
     computes and checks but nothing is written, and write stages report
     ``dry_run``. ``rows`` counts rows produced (failed rules for the checks)
     and is null for stages that did not run.
@@ -70,8 +71,10 @@ def run_medallion(
         report += [(s, "skipped", None) for s in STAGES[1:]]
         return _report(spark, report)
 
-    silver = live_orders(bronze_as_messages(bronze)).checkpoint()
+    changes = bronze_as_messages(bronze)
+    silver = live_orders(changes).checkpoint()
     if not dry_run:
+        unparseable(changes).write.mode("overwrite").parquet(f"{root}/quarantine/orders")
         write_silver(silver, f"{root}/silver/orders")
     report.append(("silver", "dry_run" if dry_run else "ok", silver.count()))
 

@@ -16,7 +16,7 @@ from tidemark.operators.contracts import (
     quality_report,
     whole_text,
 )
-from tidemark.operators.envelope import amount, image_documents, is_json_string, parse_envelope
+from tidemark.operators.envelope import image_documents, is_json_string, parse_envelope
 from tidemark.plans.orders import ORDERS_TOPIC, daily_aggregate, live_orders, write_gold
 from tidemark.session import prepare, run_dir
 from tidemark.sources.tables import read_messages
@@ -26,7 +26,8 @@ COUNTRY_PATTERN = r"^[A-Z]{2}\z"
 CURRENCIES = ["USD", "EUR", "GBP", "INR"]
 TOTAL_RANGE = (0, 100000)
 ANOMALY_THRESHOLD = 0.9
-
+# Text that is a number, however large
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def silver_suite(spark: SparkSession, silver: DataFrame) -> DataFrame:
     """The silver orders rule suite, one report row per rule."""
@@ -171,7 +172,7 @@ def quarantine_reasons(contract: Contract, changes: DataFrame) -> Column:
         ("currency_required", currency.isNull()),
         ("currency_values", currency.isNotNull() & ~currency.isin(values)),
         ("placed_at_required", F.col("placed_at").isNull()),
-        ("total_type", F.coalesce(is_json_string(total), F.lit(False)) & amount(total).isNull()),
+        ("total_type", F.coalesce(is_json_string(total) & ~F.try_variant_get(total, "$", "string").rlike(NUMBER), F.lit(False))),
     ]
     return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
 
