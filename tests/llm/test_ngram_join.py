@@ -74,3 +74,13 @@ def test_large_groups_lose_no_link(spark):
     found = linking.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     start = {n: next(m for m in range(n, -1, -1) if m - 1 not in numbers) for n in numbers}
     assert {r.node: r.component for r in found} == {n: start[n] for n in numbers if n - 1 in numbers or n + 1 in numbers}
+
+
+def test_groups_with_the_same_rows_find_the_same_links(spark):
+    def links(groups):
+        members = spark.createDataFrame([(g, n) for g in range(groups) for n in range(100)], "group int, doc_id bigint")
+        payload = spark.createDataFrame([(n,) for n in range(100)], "doc_id bigint")
+        found = linking.link_groups(members, payload, lambda table: lambda a, b: a != b, 16)
+        return {(r.a, r.b) for r in found.collect()}
+
+    assert links(6) == links(1)

@@ -3,10 +3,12 @@
 A group whose rows fit into one task is compared there. The rows of a larger one are
 dealt twice, at random, into blocks, and compared within those. Where most rows are
 similar, as in copies of one text, this connects nearly all of them, at a cost that
-grows with the group and not with its square. The group's first row joins every block
-of the first deal: if all rows of each block turn out connected, so is the group, and
-nothing is left to do. In other groups, the rows that are still apart from the largest
-component are then compared with all others, so that no link between components is missed.
+grows with the group and not with its square. Blocks depend on the row alone and are
+searched from the smallest row on, so that groups with the same rows find the same
+links, not new ones each. The group's first row joins every block of the first deal: if
+all rows of each block turn out connected, so is the group, and nothing is left to do.
+In other groups, the rows that are still apart from the largest component are then
+compared with all others, so that no link between components is missed.
 """
 
 from __future__ import annotations
@@ -86,7 +88,7 @@ def _found(rows: DataFrame, prepare: Callable[[pa.Table], Similar], search: Call
             yield pa.RecordBatch.from_arrays([pa.array([*ids[pairs[:, 0]], *none], pa.int64()), pa.array([*ids[pairs[:, 1]], *none], pa.int64()), pa.array([*np.full(len(pairs), None), *apart], pa.int64())], names=["a", "b", "apart"])
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(links, "a bigint, b bigint, apart bigint")
+    return rows.repartition(parts, "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(links, "a bigint, b bigint, apart bigint")
 
 
 def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Table], Similar], limit: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -102,7 +104,7 @@ def link_groups(members: DataFrame, payload: DataFrame, prepare: Callable[[pa.Ta
     sizes = members.groupBy("group").agg(weight.alias("_weight"), F.count("*").alias("_n")).where("_n > 1").select("group", F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks"))
     sized = stored(members.join(sizes, "group"))
     deal = F.explode(F.when(F.col("_blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0))))
-    own = F.pmod(F.xxhash64("doc_id", "group", "_deal"), F.col("_blocks")).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", "_deal"), F.col("_blocks")).cast("int")
     cell = F.shiftleft(F.xxhash64("group", "_deal", "_block"), 1) + (F.col("_deal") == 1).cast("int")
     dealt = sized.withColumn("_deal", deal).withColumn("_block", own).select(*keys, cell.alias("cell"))
     large = sized.where("_blocks > 1")
