@@ -120,7 +120,7 @@ def _compared(rows: DataFrame, links: Callable[[pa.Table], Iterator[tuple[int, i
             yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(found, "a bigint, b bigint")
+    return rows.repartition(parts, "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(found, "a bigint, b bigint")
 
 
 def _groups(table: pa.Table) -> Iterator[tuple[int, int]]:
@@ -191,8 +191,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     sketches = texts.mapInArrow(lambda batches: _sketches(batches, size), "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, sketch binary").checkpoint()
     content = ["n_shingles", "sum_a", "sum_b"]
     first = sketches.where("n_shingles > 0").groupBy(*content).agg(F.min(F.struct("doc_id", "sketch")).alias("_first")).select(*content, "_first.*")
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring(F.col("sketch"), k * ROWS + 1, F.lit(ROWS)))))
-    maybe = _compared(_cells(first.select("doc_id", "n_shingles", "sketch", band.alias("band")), "band", SKETCHES), _similar_sketches(percent / 100))
+    bands = F.explode(F.array(*(F.xxhash64(F.lit(k), F.substring("sketch", k * ROWS + 1, ROWS)) for k in range(BANDS))))
+    maybe = _compared(_cells(first.select("doc_id", "n_shingles", "sketch", bands.alias("band")), "band", SKETCHES), _similar_sketches(percent / 100))
     clusters = components(maybe).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     links = _compared(_cells(clusters, "cluster", TEXTS).join(texts, "doc_id"), _similar_sets(percent, size))
     groups = components(links)

@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``a`` and ``b``) with the smallest node it reaches.
 
-    Each round links every node's larger neighbours to its smallest neighbour,
-    and then the smaller ones, so that trees flatten and the number of rounds
-    grows with the logarithm of the longest chain. Rounds go on until the edges
-    stay the same. They are checkpointed to the shared folder, so that a lost
-    executor costs one round. No neighbourhood is ever gathered in one place: its
-    minimum is an aggregate that combines on the map side, and joins are merge joins,
-    as broadcast tables of all rounds would pile up in the driver. Returns ``node`` and
-    ``component``; nulls are no nodes.
+    Every edge leads from a node to a smaller one. Two steps take turns: the first leads
+    edges on from their smaller end to its smallest neighbour, the second links a node's
+    smaller neighbours to the smallest of them. So trees flatten, and the number of steps
+    grows with the logarithm of the longest chain. They end when neither changes an edge.
+    Each step is one join that keeps the number of edges, and is checkpointed to the
+    shared folder, so that a lost executor costs one step. No neighbourhood is ever held
+    in memory: its minimum is an aggregate that combines on the map side, and joins are
+    merge joins, which read the edges of a node one after the other. Broadcast tables of
+    all steps would pile up in the driver.
+    Returns ``node`` and ``component``; nulls are no nodes.
     """
-
-    def towards_least(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        return pairs.join(least.hint("merge"), "a")
-
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
-    seen = None
-    while True:
-        state = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first()
-        if state == seen:
-            break
-        seen = state
-        both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        large = towards_least(both).where("b >= a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.union(current.where("a = b")).where("a >= b").distinct()
-        small = towards_least(large)
-        current = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b"))).distinct().checkpoint()
-    return current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    onward, unchanged = True, 0
+    while unchanged < 2:
+        least = current.groupBy(F.col("a").alias("_node")).agg(F.min("b").alias("_least")).hint("merge")
+        met = current.join(least, F.col("b" if onward else "a") == F.col("_node"), "left")
+        changes = Observation()
+        met = met.observe(changes, F.count_if(F.col("_least") != F.col("b")).alias("changed"))
+        if onward:
+            moved = met.select("a", F.coalesce("_least", "b").alias("b"))
+        else:
+            moved = met.select(F.when(F.col("b") == F.col("_least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_least").alias("b"))
+        current = moved.checkpoint()
+        unchanged = 0 if changes.get.get("changed") else unchanged + 1
+        onward = not onward
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), "b"))).alias("end")
+    return current.select(ends).groupBy("end.node").agg(F.min("end.b").alias("component"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
